@@ -16,6 +16,8 @@ _SQL_DIR = Path(__file__).parent / "sql"
 _BASES = {
     "orders": ["_orders_base.sql"],
     "fact": ["_orders_base.sql", "_fact_base.sql"],
+    "staff": ["_staff_base.sql"],
+    "churn": ["_churn_base.sql"],
 }
 _USES = {
     "silver_orders": "orders",
@@ -29,6 +31,15 @@ _USES = {
     "weekend_sales_share": "fact",
     "sales_by_category_month": "fact",
     "fact_clone_period": "fact",
+    "employees_typed": "staff",
+    "employee_newest_role": "staff",
+    "employee_details": "staff",
+    "employee_role_summary": "staff",
+    "churn_customers_clean": "churn",
+    "churn_transaction_summary": "churn",
+    "churn_interaction_summary": "churn",
+    "churn_features": "churn",
+    "churn_training_set": "churn",
 }
 
 

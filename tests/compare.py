@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
@@ -34,11 +35,11 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, Decimal):
         return round(float(v), digits)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        return v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, (pd.Timestamp, datetime)):
+        t = pd.Timestamp(v)
+        t = t.tz_convert(None) if t.tzinfo else t
+        return t.date().isoformat() if t == t.normalize() else t.isoformat()
+    if isinstance(v, date):
         return v.isoformat()
     if isinstance(v, (int,)) and not isinstance(v, bool):
         return float(v)
