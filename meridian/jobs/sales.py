@@ -25,8 +25,9 @@ ORDER_FILES = "order_files"
 
 
 def landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed order files with the payload named ``order_json``, as bronze stores it."""
-    return source_table(spark, source_dir, ORDER_FILES).withColumnRenamed("content", "order_json")
+    """The landed order files, one listing per path, payload named ``order_json`` as bronze stores it."""
+    files = source_table(spark, source_dir, ORDER_FILES).withColumnRenamed("content", "order_json")
+    return order_plan.first_listing_per_path(files)
 
 
 def deduplicated_orders(spark: SparkSession, source_dir: str) -> DataFrame:

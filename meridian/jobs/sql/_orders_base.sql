@@ -1,7 +1,9 @@
 -- Shared CTEs: parse each landed file, keep one document per order id, and
 -- list its items.  Included at the top of the order queries' reference SQL.
-WITH listings AS (
-    SELECT path, modificationTime, decode(content) AS txt FROM order_files
+WITH first_listings AS (
+    SELECT * FROM order_files QUALIFY rank() OVER (PARTITION BY path ORDER BY modificationTime) = 1
+), listings AS (
+    SELECT path, modificationTime, decode(content) AS txt FROM first_listings
 ), parsed AS (
     SELECT path, modificationTime, txt,
            NOT coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS malformed

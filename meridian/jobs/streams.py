@@ -46,8 +46,7 @@ def bronze_order_text_ingest(spark: SparkSession, source_dir: str, lake_root: st
 def order_binary_incremental_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Copy whole files once each into ``bronze.order_files_copy``; reruns skip loaded paths."""
     lake = lake_for(spark, source_dir, lake_root)
-    files = _order_file_stream(spark, source_dir)
-    deduped = files.withWatermark("modificationTime", "1 day").dropDuplicatesWithinWatermark(["path"])
+    deduped = flows.first_listing_per_path(_order_file_stream(spark, source_dir))
     out = deduped.select("path", "modificationTime", "length", F.col("order_json").alias("content"))
     flows.run_until_done(flows.append_to_table(out, lake, "bronze", "order_files_copy"))
     return lake.read("bronze", "order_files_copy")
@@ -75,9 +74,7 @@ def order_json_incremental_load(spark: SparkSession, source_dir: str, lake_root:
     """
     lake = lake_for(spark, source_dir, lake_root)
     lake.create_if_absent("bronze", "orders_nested", NESTED_ORDER_SCHEMA)
-    files = _order_file_stream(spark, source_dir)
-    deduped = files.withWatermark("modificationTime", "1 day").dropDuplicatesWithinWatermark(["path"])
-    parsed = order_plan.parse_orders(deduped)
+    parsed = order_plan.parse_orders(flows.first_listing_per_path(_order_file_stream(spark, source_dir)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -53,6 +53,31 @@ def parse_order_json(text: Column) -> Column:
     return F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
+# Largest number of repeated paths broadcast to the file scan; beyond it the
+# repeated-path list is joined with a shuffle instead.
+REPEATED_PATHS_BROADCAST_LIMIT = 1_000_000
+
+
+def first_listing_per_path(files: DataFrame, broadcast_limit: int = REPEATED_PATHS_BROADCAST_LIMIT) -> DataFrame:
+    """Keep, for every path, only its earliest listing (a path re-listed later is landed once).
+
+    Only the ``path`` and ``modificationTime`` columns are aggregated to find
+    paths listed more than once.  That list is measured first and broadcast
+    only when it has at most ``broadcast_limit`` rows, so file contents are
+    never shuffled for the common case; a larger list is joined with a
+    shuffle.
+    """
+    repeated = (
+        files.groupBy("path")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("modificationTime").alias("_first"))
+        .filter(F.col("_n") > 1).select("path", "_first")
+        .cache()
+    )
+    side = F.broadcast(repeated) if repeated.count() <= broadcast_limit else repeated
+    kept = files.join(side, "path", "left")
+    return kept.filter(F.col("_first").isNull() | (F.col("modificationTime") == F.col("_first"))).drop("_first")
+
+
 def parse_orders(files: DataFrame, payload: str = "order_json") -> DataFrame:
     """Landed files to one row per listing with the parsed document.
 

@@ -9,6 +9,8 @@ new session, or on another cluster, finds them without a shared metastore.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,10 +37,15 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     def checkpoint(self, *parts: str) -> str:
-        """Checkpoint folder of one streaming query, under the shared checkpoint root."""
+        """Checkpoint folder of one streaming query, under the shared checkpoint root.
+
+        The folder is keyed by this lake's root, so a checkpoint always
+        belongs to the tables it wrote: a lake at another root never resumes
+        from it.
+        """
         base = checkpoint_root(self.spark)
-        ns = self.namespace or "default"
-        return "/".join([base, ns, *parts])
+        owner = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        return "/".join([base, f"lake_{owner}", *parts])
 
     def model_root(self) -> str:
         return f"{self.root}/models"

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from meridian.functions.scalars import day_key, decode_payload, surrogate_key
 from meridian.operators.relational import stamp_audit
@@ -92,19 +94,60 @@ def run_until_done(query: StreamingQuery) -> list[dict]:
 
 # -- bronze ----------------------------------------------------------------------------
 
-def land_files(files: DataFrame, dedupe_delay: str = "1 day", load_ts: datetime | None = None) -> DataFrame:
-    """One row per distinct path, bytes untouched, stamped for bronze.
-
-    A path listed twice is landed once: paths are deduplicated within a
-    watermark on the file time, so the state holds only recent paths.
+_LISTING_SCHEMA = StructType([
+    StructField("path", StringType()), StructField("modificationTime", TimestampType()),
+    StructField("length", LongType()), StructField("order_json", BinaryType()),
+])
+_SEEN_SCHEMA = StructType([StructField("first_seen", TimestampType())])
+
+
+def _first_listing(delay_ms: int):
+    def run(key, pdfs, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values(["modificationTime", "length"], kind="stable").head(1)
+        seen = first["modificationTime"].iloc[0]
+        state.update((seen.to_pydatetime(),))
+        state.setTimeoutTimestamp(int(seen.timestamp() * 1000) + delay_ms)
+        yield first[["path", "modificationTime", "length", "order_json"]]
+    return run
+
+
+def first_listing_per_path(files: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+    """Each path once: its earliest listing, even when re-listings share a micro-batch.
+
+    A custom stateful operator keyed by path emits the earliest listing and
+    remembers the path until the watermark passes its time plus the delay,
+    so state only holds recent paths.
     """
-    deduped = files.withWatermark("modificationTime", dedupe_delay).dropDuplicatesWithinWatermark(["path"])
+    delay_ms = int(_interval_seconds(dedupe_delay) * 1000)
+    return (
+        files.select(*FILE_COLUMNS).withWatermark("modificationTime", dedupe_delay)
+        .groupBy("path")
+        .applyInPandasWithState(_first_listing(delay_ms), _LISTING_SCHEMA, _SEEN_SCHEMA, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def _interval_seconds(text: str) -> float:
+    number, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return float(number) * scale
+
+
+def land_files(files: DataFrame, dedupe_delay: str = "1 day", load_ts: datetime | None = None) -> DataFrame:
+    """One row per distinct path (its earliest listing), bytes untouched, stamped for bronze."""
+    deduped = first_listing_per_path(files, dedupe_delay)
     return stamp_audit(deduped.select(*FILE_COLUMNS), "bronze", PROCESS_ID, load_ts)
 
 
 def land_text(files: DataFrame, dedupe_delay: str = "1 day", load_ts: datetime | None = None) -> DataFrame:
     """Like :func:`land_files` but keeping only the decoded document text."""
-    deduped = files.withWatermark("modificationTime", dedupe_delay).dropDuplicatesWithinWatermark(["path"])
+    deduped = first_listing_per_path(files, dedupe_delay)
     text = deduped.select(decode_payload("order_json").alias("order_json"))
     return stamp_audit(text, "bronze", PROCESS_ID, load_ts)
 
