@@ -2,7 +2,7 @@
 
 The points are derived from the tables with Spark: per-holder spend and
 visit rates for k-means, and (amount, days since 2022-01-01) per
-transaction for the isolation forest.
+transaction for DBSCAN and the isolation forest.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meridian.functions.scalars import read_date
 from meridian.jobs.common import lake_for, source_table
 from meridian.models.clustering import kmeans_best_of
+from meridian.models.density import dbscan
 from meridian.models.outliers import fit_isolation_forest, score_isolation_forest
 
 # Months covered by the transaction history (2022 to 2024), used to turn totals into monthly rates.
@@ -46,6 +47,15 @@ def customer_spend_kmeans(spark: SparkSession, source_dir: str, k: int = 2, star
         "customer_id", F.col("prediction").cast("int").alias("cluster"), F.lit(float(cost)).alias("cost"))
 
 
+def transaction_dbscan(spark: SparkSession, source_dir: str, eps: float = 10.0, min_samples: int = 2) -> DataFrame:
+    """Density clusters of distinct transactions by amount and day; noise is '-1'."""
+    lake_for(spark, source_dir)
+    pts = transaction_points(source_table(spark, source_dir, "card_transactions")) \
+        .dropDuplicates(["transaction_id"])
+    out = dbscan(pts.select(F.col("transaction_id").alias("id"), "x", "y"), eps, min_samples)
+    return out.select(F.col("id").alias("transaction_id"), "cluster")
+
+
 def transaction_isolation_forest(spark: SparkSession, source_dir: str, n_trees: int = 10, seed: int = 5) -> DataFrame:
     """Isolation-forest score and flag (−1 outlier, 1 normal) for every transaction row."""
     lake_for(spark, source_dir)
