@@ -16,8 +16,9 @@ one cell are always neighbours, and every neighbour of a point lies in the
    written and read back.  Clusters are named by their smallest core id.  A non-core point within ``eps`` of a
    core point joins the smallest such cluster; the rest are noise ('-1').
 
-A task handles one cell with the points of its block, so the work per task is
-bounded by local density, not by the number of points.
+A grouped call handles a bucket of 8 x 8 cells with the points of their
+blocks, so the work per call is bounded by local density, not by the number
+of points.
 """
 
 from __future__ import annotations
@@ -49,19 +50,35 @@ def _spread(cells: DataFrame, cols: list[str]) -> DataFrame:
         (F.col("cx") + F.col("o.dx")).alias("hx"), (F.col("cy") + F.col("o.dy")).alias("hy"))
 
 
+BUCKET = 8  # host cells per side handled by one grouped call
+
+
+def _per_cell(own: pd.DataFrame, near: pd.DataFrame):
+    """Pairs of (host cell key, own rows, near rows) inside one bucket."""
+    near_by_cell = {k: g for k, g in near.groupby(["hx", "hy"])} if len(near) else {}
+    for k, g in own.groupby(["hx", "hy"]):
+        yield (int(k[0]), int(k[1])), g, near_by_cell.get(k, near.iloc[0:0])
+
+
 def _count_neighbours(eps: float, min_samples: int):
     eps2 = eps * eps
 
-    def run(key, own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        if len(own) == 0:
+    def run(_key, own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        ids, counts = [], []
+        if len(own):
+            for _cell, mine, others in _per_cell(own, near):
+                if len(mine) >= min_samples:
+                    ids.append(mine["id"].to_numpy())
+                    counts.append(np.full(len(mine), len(mine), dtype=np.int64))
+                    continue
+                p = mine[["x", "y"]].to_numpy(dtype=np.float64)
+                q = others[["x", "y"]].to_numpy(dtype=np.float64)
+                d2 = ((p[:, None, :] - q[None, :, :]) ** 2).sum(axis=2)
+                ids.append(mine["id"].to_numpy())
+                counts.append((d2 <= eps2).sum(axis=1).astype(np.int64))
+        if not ids:
             return pd.DataFrame({"id": pd.Series([], dtype=object), "n": pd.Series([], dtype="int64")})
-        ids = own["id"].to_numpy()
-        if len(own) >= min_samples:
-            return pd.DataFrame({"id": ids, "n": np.full(len(own), len(own), dtype=np.int64)})
-        p = own[["x", "y"]].to_numpy(dtype=np.float64)
-        q = near[["x", "y"]].to_numpy(dtype=np.float64)
-        d2 = ((p[:, None, :] - q[None, :, :]) ** 2).sum(axis=2)
-        return pd.DataFrame({"id": ids, "n": (d2 <= eps2).sum(axis=1).astype(np.int64)})
+        return pd.DataFrame({"id": np.concatenate(ids), "n": np.concatenate(counts)})
     return run
 
 
@@ -71,10 +88,17 @@ def _link_cells(eps: float):
              "hx": pd.Series([], dtype="int64"), "hy": pd.Series([], dtype="int64"),
              "bx": pd.Series([], dtype="int64"), "by": pd.Series([], dtype="int64")}
 
-    def run(key, own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        if len(own) == 0 or len(near) == 0:
+    def run(_key, own_all: pd.DataFrame, near_all: pd.DataFrame) -> pd.DataFrame:
+        if len(own_all) == 0 or len(near_all) == 0:
             return pd.DataFrame(empty)
-        hx, hy = int(key[0]), int(key[1])
+        parts = [one_cell(cell, own, near) for cell, own, near in _per_cell(own_all, near_all)]
+        parts = [p for p in parts if p is not None]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(empty)
+
+    def one_cell(cell, own: pd.DataFrame, near: pd.DataFrame):
+        if len(near) == 0:
+            return None
+        hx, hy = cell
         kind, pid, bx, by = [], [], [], []
         near_core = near[near["core"].astype(bool)]
         own_core = own[own["core"].astype(bool)]
@@ -105,7 +129,7 @@ def _link_cells(eps: float):
                     by.append(int(cell[1]))
         n = len(kind)
         if n == 0:
-            return pd.DataFrame(empty)
+            return None
         return pd.DataFrame({"kind": kind, "id": pid, "hx": [hx] * n, "hy": [hy] * n, "bx": bx, "by": by})
     return run
 
@@ -148,7 +172,7 @@ def _components(labels: DataFrame, edges: DataFrame, work_dir: str, max_rounds:
     return cur.select(F.col("u").alias("node"), F.col("l.label").alias("label"))
 
 
-TILE = 32
+TILE = 128
 
 
 def _tile_union_find():
@@ -209,13 +233,14 @@ def dbscan(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
 
     own = cells.select("id", "x", "y", F.col("cx").alias("hx"), F.col("cy").alias("hy"))
     near = _spread(cells, ["id", "x", "y"])
-    counts = own.groupBy("hx", "hy").cogroup(near.groupBy("hx", "hy")).applyInPandas(
+    bucket = [F.floor(F.col("hx") / BUCKET).alias("bx_"), F.floor(F.col("hy") / BUCKET).alias("by_")]
+    counts = own.groupBy(*bucket).cogroup(near.groupBy(*bucket)).applyInPandas(
         _count_neighbours(eps, min_samples), "id string, n long")
     flagged = cells.join(counts, "id").withColumn("core", F.col("n") >= F.lit(min_samples)).checkpoint()
 
     own2 = flagged.select("id", "x", "y", "core", F.col("cx").alias("hx"), F.col("cy").alias("hy"))
     near2 = _spread(flagged, ["id", "x", "y", "core"])
-    links = own2.groupBy("hx", "hy").cogroup(near2.groupBy("hx", "hy")).applyInPandas(
+    links = own2.groupBy(*bucket).cogroup(near2.groupBy(*bucket)).applyInPandas(
         _link_cells(eps), "kind string, id string, hx long, hy long, bx long, by long").checkpoint()
 
     cell_key = lambda x, y: F.concat_ws(":", x.cast("string"), y.cast("string"))
