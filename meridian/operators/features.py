@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -96,7 +97,12 @@ def scale_columns(df: DataFrame, cols: Sequence[str], prefix: str = "scaled_",
     Not centred.  NULL stays NULL; a zero (or undefined) deviation gives 0.
     Pass ``std`` from training rows to scale other rows the same way.
     """
-    sd = dict(std) if std is not None else column_std(df, cols)
+    if std is None:
+        # The statistics job and the scaled output both scan ``df``; keep it once.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        sd = column_std(df, cols)
+    else:
+        sd = dict(std)
     out = {}
     for c in cols:
         s = sd.get(c)
@@ -135,8 +141,13 @@ def write_feature_table(lake: Lake, df: DataFrame, name: str, keys: Sequence[str
     description and key names are kept in a one-row table beside it.
     """
     table = df.drop(label) if label and label in df.columns else df
-    check_unique_key(table, keys)
-    stored = lake.overwrite(table, "features", name)
+    # The key check and the write both scan the table: compute it once.
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_unique_key(table, keys)
+        stored = lake.overwrite(table, "features", name)
+    finally:
+        table.unpersist()
     meta = lake.spark.createDataFrame(
         [(name, ",".join(keys), description, ",".join(stored.columns))],
         "table string, primary_keys string, description string, columns string",

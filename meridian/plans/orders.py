@@ -71,7 +71,6 @@ def first_listing_per_path(files: DataFrame, broadcast_limit: int = REPEATED_PAT
         files.groupBy("path")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("modificationTime").alias("_first"))
         .filter(F.col("_n") > 1).select("path", "_first")
-        .cache()
     )
     side = F.broadcast(repeated) if repeated.count() <= broadcast_limit else repeated
     kept = files.join(side, "path", "left")
