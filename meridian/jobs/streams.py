@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from meridian.jobs.common import lake_for, source_table
 from meridian.jobs.modeling import CHURN_MODEL, _ensure_churn_model
 from meridian.models.scoring import predict_features
 from meridian.plans import orders as order_plan
 from meridian.streaming import flows
+from meridian.streaming.schemas import ORDER_DOCUMENT_SCHEMA
 
 ORDER_FILES_GLOB = "order_files.parquet"
 
@@ -52,17 +52,7 @@ def order_binary_incremental_load(spark: SparkSession, source_dir: str, lake_roo
     return lake.read("bronze", "order_files_copy")
 
 
-NESTED_ORDER_SCHEMA = StructType([
-    StructField("order_id", StringType(), True),
-    StructField("customer_id", StringType(), True),
-    StructField("order_timestamp", StringType(), True),
-    StructField("products", ArrayType(StructType([
-        StructField("product_id", StringType(), True),
-        StructField("quantity", StringType(), True),
-        StructField("unit_price", StringType(), True),
-    ])), True),
-])
-
+NESTED_ORDER_SCHEMA = ORDER_DOCUMENT_SCHEMA
 
 def order_json_incremental_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load each new file's JSON order into the declared nested ``bronze.orders_nested`` table.

@@ -25,6 +25,7 @@ from meridian.operators.relational import stamp_audit
 from meridian.plans import orders as order_plan
 from meridian.plans import sales as sales_plan
 from meridian.sources.lake import Lake
+from meridian.streaming.schemas import BINARY_FILE_SCHEMA
 
 PROCESS_ID = order_plan.PROCESS_ID
 FILE_COLUMNS = ["path", "modificationTime", "length", "order_json"]
@@ -35,7 +36,7 @@ FILE_COLUMNS = ["path", "modificationTime", "length", "order_json"]
 def stream_landing_dir(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
     """New files of a landing folder as they appear: path, time, length and bytes as ``order_json``."""
     return (
-        spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true").load(landing_dir)
         .withColumnRenamed("content", "order_json")
     )
