@@ -107,14 +107,16 @@ def _first_listing(delay_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists or rows.empty:
+        chunks = [pdf for pdf in pdfs if len(pdf)]
+        if state.exists or not chunks:
             return
-        first = rows.sort_values(["modificationTime", "length"], kind="stable").head(1)
-        seen = first["modificationTime"].iloc[0]
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["modificationTime", "length"], kind="stable").head(1)
+        seen = rows["modificationTime"].iloc[0]
         state.update((seen.to_pydatetime(),))
         state.setTimeoutTimestamp(int(seen.timestamp() * 1000) + delay_ms)
-        yield first[["path", "modificationTime", "length", "order_json"]]
+        yield rows
     return run
 
 
