@@ -14,6 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +83,8 @@ def churn_model_train_score(spark: SparkSession, source_dir: str, lake_root: str
     return score_batch(registry, lake, keys, CHURN_MODEL).select(churn_plan.KEY, "prediction")
 
 
-def _ensure_churn_model(spark: SparkSession, source_dir: str, lake: Lake, lake_root: str | None) -> ModelRegistry:
+def ensure_churn_model(spark: SparkSession, source_dir: str, lake: Lake, lake_root: str | None) -> ModelRegistry:
+    """The registry holding the churn model, training a first version when there is none."""
     registry = registry_for(lake)
     if registry.latest_version(CHURN_MODEL) is None:
         churn_model_train_score(spark, source_dir, lake_root)
@@ -92,7 +95,7 @@ def churn_score_batch(spark: SparkSession, source_dir: str, version: int | None
                       lake_root: str | None = None) -> DataFrame:
     """Score every card holder's key with a pinned or the latest churn model."""
     lake = lake_for(spark, source_dir, lake_root)
-    registry = _ensure_churn_model(spark, source_dir, lake, lake_root)
+    registry = ensure_churn_model(spark, source_dir, lake, lake_root)
     keys = source_table(spark, source_dir, "card_customers").select(churn_plan.KEY)
     return score_batch(registry, lake, keys, CHURN_MODEL, version).select(churn_plan.KEY, "version", "prediction")
 
@@ -106,7 +109,7 @@ def register_churn_function(spark: SparkSession, source_dir: str, lake_root: str
     it, which Catalyst turns into a join rather than a per-row call.
     """
     lake = lake_for(spark, source_dir, lake_root)
-    registry = _ensure_churn_model(spark, source_dir, lake, lake_root)
+    registry = ensure_churn_model(spark, source_dir, lake, lake_root)
     model, lookup, _ = registry.load(CHURN_MODEL)
     features = lake.read("features", lookup.table).dropna(subset=list(lookup.features))
     scores = model.transform(features).select(churn_plan.KEY, F.col("prediction").cast("double").alias("prediction"))
@@ -348,9 +351,6 @@ def house_price_scoring(spark: SparkSession, source_dir: str, version: int = 6,
 
 def tier_random_forest_multiclass(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict a holder's card tier name from age, credit score and total spent (seed 10)."""
-    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-    from pyspark.ml.classification import RandomForestClassifier
-
     lake_for(spark, source_dir)
     clean = churn_plan.customers_clean(source_table(spark, source_dir, "card_customers"))
     spent = churn_plan.transaction_summary(source_table(spark, source_dir, "card_transactions"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.jobs.common import lake_for, source_table
-from meridian.jobs.modeling import CHURN_MODEL, _ensure_churn_model
+from meridian.jobs.modeling import CHURN_MODEL, ensure_churn_model
 from meridian.models.scoring import predict_features
 from meridian.plans import orders as order_plan
 from meridian.streaming import flows
@@ -134,7 +134,7 @@ def churn_score_stream(spark: SparkSession, source_dir: str, lake_root: str | No
     NULL.  Appended to ``gold.churn_contact_scores`` with a checkpoint.
     """
     lake = lake_for(spark, source_dir, lake_root)
-    registry = _ensure_churn_model(spark, source_dir, lake, lake_root)
+    registry = ensure_churn_model(spark, source_dir, lake, lake_root)
     model, lookup, _ = registry.load(CHURN_MODEL)
     features = lake.read("features", lookup.table)
     preds = predict_features(model, features, lookup)
