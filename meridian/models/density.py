@@ -35,6 +35,9 @@ from meridian.session import checkpoint_root
 
 REACH = 2
 NOISE = "-1"
+# Largest cell list joined map-side (broadcast) to filter visitors; a larger
+# list is joined with a shuffle instead.
+CELL_LIST_BROADCAST_LIMIT = 2_000_000
 
 
 def _block_offsets() -> list[tuple[int, int]]:
@@ -60,6 +63,23 @@ def _per_cell(own: pd.DataFrame, near: pd.DataFrame):
         yield (int(k[0]), int(k[1])), g, near_by_cell.get(k, near.iloc[0:0])
 
 
+def _only_to(visitors: DataFrame, cells: DataFrame, keep_also=None) -> DataFrame:
+    """Visitors whose host cell is in ``cells`` (or that satisfy ``keep_also``).
+
+    ``cells`` (hx, hy) is measured and broadcast when it is small enough, so
+    unneeded copies are dropped before the shuffle.
+    """
+    marked = cells.select(F.col("hx").alias("hx"), F.col("hy").alias("hy"), F.lit(True).alias("_wanted")).distinct()
+    side = F.broadcast(marked) if marked.count() <= CELL_LIST_BROADCAST_LIMIT else marked
+    joined = visitors.join(side, ["hx", "hy"], "left")
+    cond = F.col("_wanted").isNotNull()
+    if keep_also is not None:
+        cond = cond | keep_also
+    kept = joined.filter(cond).drop("_wanted")
+    # Fresh column identities: the cell list shares lineage with the points.
+    return kept.select(*[F.col(c).alias(c) for c in kept.columns])
+
+
 def _count_neighbours(eps: float, min_samples: int):
     eps2 = eps * eps
 
@@ -232,14 +252,20 @@ def dbscan(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
     ).withColumns({"cx": F.floor(F.col("x") / side).cast("long"), "cy": F.floor(F.col("y") / side).cast("long")})
 
     own = cells.select("id", "x", "y", F.col("cx").alias("hx"), F.col("cy").alias("hy"))
-    near = _spread(cells, ["id", "x", "y"])
+    # Only cells with fewer than min_samples points count neighbours; the rest are all core.
+    sparse = own.groupBy("hx", "hy").count().filter(F.col("count") < min_samples).select("hx", "hy")
+    near = _only_to(_spread(cells, ["id", "x", "y"]), sparse)
     bucket = [F.floor(F.col("hx") / BUCKET).alias("bx_"), F.floor(F.col("hy") / BUCKET).alias("by_")]
     counts = own.groupBy(*bucket).cogroup(near.groupBy(*bucket)).applyInPandas(
         _count_neighbours(eps, min_samples), "id string, n long")
     flagged = cells.join(counts, "id").withColumn("core", F.col("n") >= F.lit(min_samples)).checkpoint()
 
     own2 = flagged.select("id", "x", "y", "core", F.col("cx").alias("hx"), F.col("cy").alias("hy"))
-    near2 = _spread(flagged, ["id", "x", "y", "core"])
+    # Links need core visitors only: from later cells (each cell pair is tested once), and
+    # from every direction for cells that hold a non-core point (border assignment).
+    with_border = own2.filter(~F.col("core")).select("hx", "hy")
+    later = (F.col("vx") > F.col("hx")) | ((F.col("vx") == F.col("hx")) & (F.col("vy") > F.col("hy")))
+    near2 = _only_to(_spread(flagged.filter("core"), ["id", "x", "y", "core"]), with_border, keep_also=later)
     links = own2.groupBy(*bucket).cogroup(near2.groupBy(*bucket)).applyInPandas(
         _link_cells(eps), "kind string, id string, hx long, hy long, bx long, by long").checkpoint()
 
