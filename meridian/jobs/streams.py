@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.jobs.common import lake_for, source_table
+from meridian.jobs.common import lake_for
 from meridian.jobs.modeling import CHURN_MODEL, ensure_churn_model
 from meridian.models.scoring import predict_features
 from meridian.plans import orders as order_plan
