@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from meridian.functions.scalars import day_key, decode_payload, surrogate_key
 from meridian.operators.relational import stamp_audit
@@ -99,38 +107,54 @@ _LISTING_SCHEMA = StructType([
     StructField("path", StringType()), StructField("modificationTime", TimestampType()),
     StructField("length", LongType()), StructField("order_json", BinaryType()),
 ])
-_SEEN_SCHEMA = StructType([StructField("first_seen", TimestampType())])
+# Paths are spread over this many state groups; each group remembers its recently landed paths.
+PATH_BUCKETS = 4096
+_SEEN_SCHEMA = StructType([
+    StructField("paths", ArrayType(StringType())), StructField("first_seen_ms", ArrayType(LongType())),
+])
 
 
 def _first_listing(delay_ms: int):
     def run(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
+        watermark = state.getCurrentWatermarkMs()
+        seen: dict[str, int] = {}
+        if state.exists:
+            paths, times = state.get
+            seen = dict(zip(paths, times))
         chunks = [pdf for pdf in pdfs if len(pdf)]
-        if state.exists or not chunks:
-            return
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(["modificationTime", "length"], kind="stable").head(1)
-        seen = rows["modificationTime"].iloc[0]
-        state.update((seen.to_pydatetime(),))
-        state.setTimeoutTimestamp(int(seen.timestamp() * 1000) + delay_ms)
-        yield rows
+        if chunks:
+            rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+            rows = rows.sort_values(["path", "modificationTime", "length"], kind="stable") \
+                .drop_duplicates("path", keep="first")
+            fresh = rows[~rows["path"].isin(seen.keys())]
+            if len(fresh):
+                times_ms = (fresh["modificationTime"].astype("int64") // 1_000_000).tolist()
+                seen.update(zip(fresh["path"].tolist(), times_ms))
+                yield fresh[["path", "modificationTime", "length", "order_json"]]
+        # Forget paths once the watermark has passed their first listing by the delay.
+        seen = {p: t for p, t in seen.items() if t + delay_ms > watermark}
+        if seen:
+            state.update((list(seen.keys()), list(seen.values())))
+            state.setTimeoutTimestamp(min(seen.values()) + delay_ms)
+        elif state.exists:
+            state.remove()
     return run
 
 
 def first_listing_per_path(files: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
     """Each path once: its earliest listing, even when re-listings share a micro-batch.
 
-    A custom stateful operator keyed by path emits the earliest listing and
-    remembers the path until the watermark passes its time plus the delay,
-    so state only holds recent paths.
+    A stateful operator keyed by a hash bucket of the path keeps, per bucket,
+    the paths landed within the last ``dedupe_delay`` of event time; each call
+    takes the earliest new listing of every path in its bucket.  Bucketing
+    keeps the number of grouped calls per batch bounded while state stays
+    bounded by the delay.
     """
     delay_ms = int(_interval_seconds(dedupe_delay) * 1000)
     return (
         files.select(*FILE_COLUMNS).withWatermark("modificationTime", dedupe_delay)
-        .groupBy("path")
+        .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)))
+        .groupBy("_bucket")
         .applyInPandasWithState(_first_listing(delay_ms), _LISTING_SCHEMA, _SEEN_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )

@@ -68,3 +68,27 @@ def test_stream_scoring_equals_batch_scoring(spark, lake_root):
     assert mismatched == 0
     contacts = spark.read.parquet(os.path.join(src, "service_contacts.parquet")).count()
     assert streamed.count() == contacts
+
+
+def test_path_relisted_in_a_later_batch_lands_once(spark, lake_root):
+    from datetime import datetime
+
+    from meridian.sources.lake import Lake
+    from meridian.streaming import flows
+    from meridian.streaming.schemas import BINARY_FILE_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="meridian-relist-", dir="/tmp")
+    # made-up listings: p1 and p2 land in the first file; p1 is listed again, later, in the second
+    first = [("p1", datetime(2024, 3, 1, 10, 0), 3, b"one"), ("p2", datetime(2024, 3, 1, 10, 1), 3, b"two"),
+             ("p2", datetime(2024, 3, 1, 10, 2), 5, b"two-b")]
+    second = [("p1", datetime(2024, 3, 1, 11, 0), 5, b"one-b"), ("p3", datetime(2024, 3, 1, 11, 1), 5, b"three")]
+    spark.createDataFrame(first, BINARY_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "a"))
+    spark.createDataFrame(second, BINARY_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "b"))
+    stream = (spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
+              .withColumnRenamed("content", "order_json"))
+    lake = Lake(spark, os.path.join(lake_root, "relist"))
+    progress = flows.run_until_done(flows.append_to_table(flows.land_files(stream), lake, "bronze", "orders"))
+    assert sum(1 for p in progress if p["numInputRows"] > 0) == 2
+    landed = {r["path"]: bytes(r["order_json"]) for r in lake.read("bronze", "orders").collect()}
+    assert landed == {"p1": b"one", "p2": b"two", "p3": b"three"}
