@@ -77,7 +77,7 @@ def order_json_incremental_load(spark: SparkSession, source_dir: str, lake_root:
             batch.unpersist()
 
     query = (parsed.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", lake.checkpoint("bronze", "orders_nested"))
+             .option("checkpointLocation", lake.stream_checkpoint("bronze", "orders_nested"))
              .trigger(availableNow=True).start())
     flows.run_until_done(query)
     return lake.read("bronze", "orders_nested")

@@ -10,6 +10,7 @@ new session, or on another cluster, finds them without a shared metastore.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,23 @@ class Lake:
         owner = hashlib.sha1(self.root.encode()).hexdigest()[:12]
         return "/".join([base, f"lake_{owner}", *parts])
 
+    def stream_checkpoint(self, layer: str, name: str) -> str:
+        """Checkpoint of the stream that appends to a table, tied to that table's folder.
+
+        The table folder holds a small generation id (``_stream_id``, ignored
+        by readers).  If the table is removed, the id goes with it and the
+        next run starts a fresh checkpoint instead of resuming one whose
+        output no longer exists.
+        """
+        id_path = f"{self.path(layer, name)}/_stream_id"
+        try:
+            generation = self.spark.read.text(id_path).first()[0]
+        except AnalysisException:
+            generation = uuid.uuid4().hex[:16]
+            self.spark.createDataFrame([(generation,)], "value string").coalesce(1) \
+                .write.mode("overwrite").text(id_path)
+        return self.checkpoint(layer, name, generation)
+
     def model_root(self) -> str:
         return f"{self.root}/models"
 

@@ -84,7 +84,7 @@ def append_to_table(df: DataFrame, lake: Lake, layer: str, name: str, query_name
     writer = (
         df.writeStream.format("parquet").outputMode("append")
         .option("path", lake.path(layer, name))
-        .option("checkpointLocation", lake.checkpoint(layer, name))
+        .option("checkpointLocation", lake.stream_checkpoint(layer, name))
     )
     if query_name:
         writer = writer.queryName(query_name)

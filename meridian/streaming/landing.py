@@ -34,7 +34,7 @@ def load_json_incremental(spark: SparkSession, landing_dir: str, lake: Lake, lay
             batch.unpersist()
 
     query = (raw.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", lake.checkpoint(layer, name)).trigger(availableNow=True).start())
+             .option("checkpointLocation", lake.stream_checkpoint(layer, name)).trigger(availableNow=True).start())
     run_until_done(query)
     return lake.read(layer, name)
 

@@ -92,3 +92,15 @@ def test_path_relisted_in_a_later_batch_lands_once(spark, lake_root):
     assert sum(1 for p in progress if p["numInputRows"] > 0) == 2
     landed = {r["path"]: bytes(r["order_json"]) for r in lake.read("bronze", "orders").collect()}
     assert landed == {"p1": b"one", "p2": b"two", "p3": b"three"}
+
+
+def test_removed_table_is_rebuilt_not_resumed(spark, lake_root):
+    import shutil
+
+    from meridian.sources.lake import Lake
+    src = data_dir("sf0.001")
+    root = os.path.join(lake_root, "rebuild")
+    first = streams.bronze_order_files_ingest(spark, src, root).count()
+    lake = Lake.for_source(spark, src, root)
+    shutil.rmtree(lake.path("bronze", "orders"))  # the test removes the table folder it made
+    assert streams.bronze_order_files_ingest(spark, src, root).count() == first
