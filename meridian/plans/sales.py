@@ -261,9 +261,9 @@ def clone_period(fact: DataFrame, month_map: Mapping[str, str] | None = None) ->
     return copies.select(*fact.columns)
 
 
-def literal_rows(spark_df_schema: StructType, rows: Sequence[Mapping[str, object]]) -> list[dict]:
+def literal_rows(schema: StructType, rows: Sequence[Mapping[str, object]]) -> list[dict]:
     """Check literal rows name only known columns; returns them in schema order."""
-    names = spark_df_schema.fieldNames()
+    names = schema.fieldNames()
     out = []
     for r in rows:
         unknown = set(r) - set(names)
