@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import exact_dedup, mixing, ngram_join, packing, quality
+from meridian.llm import exact_dedup, mixing, ngram_join, packing, quality, substring_dedup
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1024 tokens; one row per piece."""
     return packing.pack(packing.token_pieces(table(spark, source_dir, "documents")))
+
+
+def passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the passages of 50 words that an earlier document holds."""
+    return substring_dedup.remove_repeated_passages(table(spark, source_dir, "documents")).drop("kept_text")
