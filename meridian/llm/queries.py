@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import exact_dedup, mixing, ngram_join, packing, quality, substring_dedup
+from meridian.llm import (
+    embedding_join,
+    exact_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    pii,
+    quality,
+    sharding,
+    substring_dedup,
+    url_filter,
+)
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,3 +66,32 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that an earlier document holds."""
     return substring_dedup.remove_repeated_passages(table(spark, source_dir, "documents")).drop("kept_text")
+
+
+def vector_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors with the number of near-equal others and the smallest id reachable."""
+    return embedding_join.near_vectors(table(spark, source_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of each document, none above its byte limit."""
+    return sharding.assign_shards(table(spark, source_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by its wording."""
+    return url_filter.judge_urls(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the exact spans, and a list of all spans."""
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(table(spark, source_dir, "documents"))
+    counts = [count(kind) for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
+                        written(F.array_sort(F.concat("exact", "added"))).alias("spans"))
