@@ -32,7 +32,6 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _UNUSUAL = re.compile("[^\x00-ɏ‐-‧€]|<\\|endoftext\\|>|\\s{500}")
 
 
-@functools.lru_cache(maxsize=2)
 def _encoder(folder: str) -> Callable[[str], list[int]]:
     """Ids as the ``tokenizers`` file gives them, by the same ranks in a faster library where both agree.
 
