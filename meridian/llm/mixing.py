@@ -55,6 +55,25 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> D
     return per.select("source", "source_size", "docs", target.cast("double").alias("target"))
 
 
+def _fill(inside: DataFrame) -> DataFrame:
+    """Choose documents of the range that holds a source's target, so that little of it is left over.
+
+    The largest that fit go first, in a few passes; the last document is the one
+    whose size is nearest to what remains, if taking it is better than not.
+    """
+    source = Window.partitionBy("source")
+    inside = inside.withColumn("extra", F.lit(0)).withColumn("left", F.col("left").cast("double"))
+    for _ in range(3):
+        fits = F.when((F.col("extra") == 0) & (F.col("size") <= F.col("left")), F.col("size"))
+        inside = inside.withColumn("running", F.sum(fits).over(source.orderBy(F.desc("size"), "quotient", "row"))) \
+            .withColumn("took", F.when(fits.isNotNull() & (F.col("running") <= F.col("left")), F.col("size")).otherwise(0)) \
+            .withColumn("extra", F.col("extra") + (F.col("took") > 0).cast("int")) \
+            .withColumn("left", F.col("left") - F.sum("took").over(source))
+    off = F.when(F.col("extra") == 0, F.abs(F.col("size") - F.col("left")))
+    nearest = F.row_number().over(source.orderBy(off.asc_nulls_last(), "quotient", "row")) == 1
+    return inside.withColumn("extra", F.when(nearest & (off < F.col("left")), 1).otherwise(F.col("extra"))).drop("running", "took")
+
+
 def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 11,
                 preference: Column | None = None) -> DataFrame:
     """How often each document enters the mix.
@@ -92,13 +111,10 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
         .filter("left >= 0 and left < words").select(F.col("source").alias("cut_source"), F.col("range").alias("cut"), "left")
     placed = ranked.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left")
 
-    # In the range that holds the target, larger documents that still fit go first, so little is left over.
-    tied = (F.col("range") == F.col("cut")) & (F.col("size") <= F.col("left"))
-    inside = placed.filter(tied)
-    running = F.sum("size").over(Window.partitionBy("source").orderBy(F.desc("size"), "quotient", "row"))
-    fitted = inside.withColumn("extra", (running - F.col("size") / 2 <= F.col("left")).cast("int"))
+    tied = F.col("range") == F.col("cut")
     others = placed.filter(~F.coalesce(tied, F.lit(False))).withColumn(
         "extra", F.coalesce(F.col("range") < F.coalesce(F.col("cut"), F.lit(MAX_RANGES)), F.lit(False)).cast("int"))
+    fitted = _fill(placed.filter(tied))
     copies = (F.col("whole") + F.col("extra")).cast("int")
     return fitted.unionByName(others).select(
         "doc_id", "text_key", "source", "size", "source_size", "target",
