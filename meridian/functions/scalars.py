@@ -41,8 +41,8 @@ def read_decimal(c: ColumnOrName, decimal_type: str) -> Column:
 
 def line_total(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
     """Quantity times unit price, both numeric text, as an exact decimal(38,4)."""
-    q = F.trim(_col(quantity)).try_cast(QUANTITY_TYPE)
-    p = F.trim(_col(unit_price)).try_cast(PRICE_TYPE)
+    q = F.trim(_col(quantity)).try_cast("decimal(19,6)")  # only the product is rounded
+    p = F.trim(_col(unit_price)).try_cast("decimal(19,6)")
     return (q * p).cast(AMOUNT_TYPE)
 
 

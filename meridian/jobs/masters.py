@@ -43,16 +43,12 @@ def silver_refresh(spark: SparkSession, source_dir: str, source: str, lake_root:
     """Silver copy of a bronze snapshot with the stamp swapped; no cleaning."""
     lake = lake_for(spark, source_dir, lake_root)
     name = MASTER_TABLES[source]
-    if not lake.exists("bronze", name):
-        bronze_snapshot(spark, source_dir, source, lake_root, process_id)
-    return lake.rewrite(restamp(lake.read("bronze", name), "silver", process_id, load_ts), "silver", name)
+    snapshot = bronze_snapshot(spark, source_dir, source, lake_root, process_id)
+    return lake.overwrite(restamp(snapshot, "silver", process_id, load_ts), "silver", name)
 
 
 def _silver(spark: SparkSession, source_dir: str, source: str, lake: Lake, lake_root: str | None) -> DataFrame:
-    name = MASTER_TABLES[source]
-    if not lake.exists("silver", name):
-        silver_refresh(spark, source_dir, source, lake_root)
-    return lake.read("silver", name)
+    return silver_refresh(spark, source_dir, source, lake_root)
 
 
 def bronze_customers_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

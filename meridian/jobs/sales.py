@@ -132,7 +132,7 @@ def normalize_date_keys(spark: SparkSession, source_dir: str, fact: DataFrame,
     lake = lake_for(spark, source_dir, lake_root)
     lake.overwrite(fact, "gold", "daily_sales_fact_text")
     table = lake.read("gold", "daily_sales_fact_text")
-    return lake.rewrite(sales_plan.normalize_fact_date_keys(table), "gold", "daily_sales_fact_text")
+    return lake.overwrite(sales_plan.normalize_fact_date_keys(table), "gold", "daily_sales_fact_text")
 
 
 def apply_retention(spark: SparkSession, source_dir: str, fact: DataFrame, cutoff: date | str = "2024-06-01",
@@ -141,7 +141,7 @@ def apply_retention(spark: SparkSession, source_dir: str, fact: DataFrame, cutof
     lake = lake_for(spark, source_dir, lake_root)
     lake.overwrite(fact, "gold", "daily_sales_fact_text")
     table = lake.read("gold", "daily_sales_fact_text")
-    return lake.rewrite(sales_plan.retention_delete(table, cutoff), "gold", "daily_sales_fact_text")
+    return lake.overwrite(sales_plan.retention_delete(table, cutoff), "gold", "daily_sales_fact_text")
 
 
 def fact_clone_period(spark: SparkSession, source_dir: str, month_map: Mapping[str, str] | None = None,

@@ -7,16 +7,17 @@ checkpoints and only picks up files that are new since the last run.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.scalars import decode_payload
 from meridian.jobs.common import lake_for
 from meridian.jobs.modeling import CHURN_MODEL, ensure_churn_model
 from meridian.models.scoring import predict_features
+from meridian.operators.relational import stamp_audit
 from meridian.plans import orders as order_plan
+from meridian.sources.lake import Lake
 from meridian.streaming import flows
-from meridian.streaming.schemas import ORDER_DOCUMENT_SCHEMA
 
 ORDER_FILES_GLOB = "order_files.parquet"
 
@@ -28,83 +29,64 @@ def _order_file_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_order_files_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Land new order files into ``bronze.orders`` (path, time, length, bytes, audit)."""
+    """Land new order files into ``bronze.order_listings`` (path, time, length, bytes, audit)."""
     lake = lake_for(spark, source_dir, lake_root)
-    landed = flows.land_files(_order_file_stream(spark, source_dir))
-    flows.run_until_done(flows.append_to_table(landed, lake, "bronze", "orders"))
-    return lake.read("bronze", "orders")
+    flows.run_until_done(flows.land_files(_order_file_stream(spark, source_dir), lake))
+    return lake.read("bronze", "order_listings").select(*flows.FILE_COLUMNS, "process_id", "bronze_load_ts")
+
+
+def _landed_stream(spark: SparkSession, source_dir: str, lake_root: str | None) -> tuple[Lake, DataFrame]:
+    """The landed files as a stream, after landing what is new."""
+    bronze_order_files_ingest(spark, source_dir, lake_root)
+    lake = lake_for(spark, source_dir, lake_root)
+    return lake, flows.stream_table(lake, "bronze", "order_listings")
 
 
 def bronze_order_text_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land new order files as decoded text into ``bronze.orders_text``."""
-    lake = lake_for(spark, source_dir, lake_root)
-    landed = flows.land_text(_order_file_stream(spark, source_dir))
-    flows.run_until_done(flows.append_to_table(landed, lake, "bronze", "orders_text"))
+    lake, landed = _landed_stream(spark, source_dir, lake_root)
+    text = stamp_audit(landed.select(decode_payload("order_json").alias("order_json")), "bronze", flows.PROCESS_ID)
+    flows.run_until_done(flows.append_to_table(text, lake, "bronze", "orders_text"))
     return lake.read("bronze", "orders_text")
 
 
 def order_binary_incremental_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Copy whole files once each into ``bronze.order_files_copy``; reruns skip loaded paths."""
-    lake = lake_for(spark, source_dir, lake_root)
-    deduped = flows.first_listing_per_path(_order_file_stream(spark, source_dir))
-    out = deduped.select("path", "modificationTime", "length", F.col("order_json").alias("content"))
+    lake, landed = _landed_stream(spark, source_dir, lake_root)
+    out = landed.select("path", "modificationTime", "length", F.col("order_json").alias("content"))
     flows.run_until_done(flows.append_to_table(out, lake, "bronze", "order_files_copy"))
     return lake.read("bronze", "order_files_copy")
 
 
-NESTED_ORDER_SCHEMA = ORDER_DOCUMENT_SCHEMA
-
 def order_json_incremental_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Load each new file's JSON order into the declared nested ``bronze.orders_nested`` table.
+    """Load each new file's JSON order into the nested ``bronze.orders_nested`` table.
 
-    The table is declared first when absent.  Files that are not one JSON
-    object go to ``bronze.orders_nested_rejects``.  Both writes of a batch
-    happen in one ``foreachBatch`` keyed by the batch id, and the checkpoint
-    skips files loaded by earlier runs.
+    Files that are not one JSON object go to ``bronze.orders_nested_rejects``.
+    Each table has a sink of its own whose log makes a repeated batch harmless.
     """
-    lake = lake_for(spark, source_dir, lake_root)
-    lake.create_if_absent("bronze", "orders_nested", NESTED_ORDER_SCHEMA)
-    parsed = order_plan.parse_orders(flows.first_listing_per_path(_order_file_stream(spark, source_dir)))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            good = batch.filter(~F.col("malformed")).select("doc.*")
-            bad = batch.filter(F.col("malformed")).select("path", F.lit(batch_id).alias("batch_id"))
-            good.write.mode("append").parquet(lake.path("bronze", "orders_nested"))
-            bad.write.mode("append").parquet(lake.path("bronze", "orders_nested_rejects"))
-        finally:
-            batch.unpersist()
-
-    query = (parsed.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", lake.stream_checkpoint("bronze", "orders_nested"))
-             .trigger(availableNow=True).start())
-    flows.run_until_done(query)
+    lake, landed = _landed_stream(spark, source_dir, lake_root)
+    parsed = order_plan.parse_orders(landed)
+    for query in [
+        flows.append_to_table(parsed.filter(~F.col("malformed")).select("doc.*"), lake, "bronze", "orders_nested"),
+        flows.append_to_table(parsed.filter("malformed").select("path"), lake, "bronze", "orders_nested_rejects"),
+    ]:
+        flows.run_until_done(query)
     return lake.read("bronze", "orders_nested")
 
 
-def _ensure_bronze(spark: SparkSession, source_dir: str, lake_root: str | None) -> None:
-    bronze_order_files_ingest(spark, source_dir, lake_root)
-
-
-def silver_orders_stream(spark: SparkSession, source_dir: str, dedupe_delay: str = "1 day",
-                         lake_root: str | None = None) -> DataFrame:
-    """Streaming silver load: bronze documents parsed once, deduplicated, fanned out to
-    ``silver.orders_stream`` and ``silver.order_items_stream``; rejects to
-    ``silver.order_rejects_stream``.  One checkpoint per sink."""
-    lake = lake_for(spark, source_dir, lake_root)
-    _ensure_bronze(spark, source_dir, lake_root)
-    bronze = flows.stream_table(lake, "bronze", "orders")
-    orders = flows.parsed_order_stream(bronze, dedupe_delay)
-    headers = order_plan.silver_orders(orders)
-    items = order_plan.silver_order_items(orders)
-    queries = [
-        flows.append_to_table(headers, lake, "silver", "orders_stream"),
-        flows.append_to_table(items, lake, "silver", "order_items_stream"),
-        flows.append_to_table(flows.rejects_stream(bronze), lake, "silver", "order_rejects_stream"),
-    ]
-    for q in queries:
-        flows.run_until_done(q)
+def silver_orders_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Streaming silver load: landed files are parsed and deduplicated once into
+    ``silver.order_documents``, which feeds ``silver.orders_stream`` and
+    ``silver.order_items_stream``; rejects go to ``silver.order_rejects_stream``."""
+    lake, landed = _landed_stream(spark, source_dir, lake_root)
+    flows.run_until_done(flows.land_documents(landed, lake))
+    documents = flows.stream_table(lake, "silver", "order_documents")
+    for query in [
+        flows.append_to_table(order_plan.silver_orders(documents), lake, "silver", "orders_stream"),
+        flows.append_to_table(order_plan.silver_order_items(documents), lake, "silver", "order_items_stream"),
+        flows.append_to_table(flows.rejects_stream(landed), lake, "silver", "order_rejects_stream"),
+    ]:
+        flows.run_until_done(query)
     return lake.read("silver", "orders_stream")
 
 

@@ -23,6 +23,7 @@ of points.
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
 
@@ -154,7 +155,7 @@ def _link_cells(eps: float):
     return run
 
 
-def _components(labels: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 500) -> DataFrame:
+def _components(labels: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """Smallest label per connected component.
 
     ``labels``: (node, label); ``edges``: (a, b).  A round gives each node the
@@ -173,7 +174,7 @@ def _components(labels: DataFrame, edges: DataFrame, work_dir: str, max_rounds:
     labels.select(F.col("node").alias("u"), F.struct("label", F.col("node").alias("src")).alias("l")) \
         .write.mode("overwrite").parquet(first)
     cur = spark.read.parquet(first)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         from_nb = both.join(cur.withColumnRenamed("u", "v"), "v").groupBy("u").agg(F.min("l").alias("m"))
         step = cur.join(from_nb, "u", "left").select(
             "u", F.when(F.col("m").isNotNull() & (F.col("m") < F.col("l")), F.col("m")).otherwise(F.col("l"))

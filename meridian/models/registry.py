@@ -62,9 +62,19 @@ class ModelRegistry:
         return log is not None and log.filter(F.col("version") == version).limit(1).count() > 0
 
     def save(self, model: PipelineModel, name: str, lookup: FeatureLookup, label: str = "") -> int:
-        """Save ``model`` as the next version of ``name``; returns the version."""
+        """Save ``model`` as the next free version of ``name``; returns the version.
+
+        A version that another save has taken meanwhile is never overwritten.
+        """
         version = (self.latest_version(name) or 0) + 1
-        model.write().overwrite().save(f"{self.root}/{name}/{version}")
+        while True:
+            try:
+                model.write().save(f"{self.root}/{name}/{version}")
+                break
+            except Exception as error:
+                if "already exists" not in str(error):
+                    raise
+                version += 1
         row = self.spark.createDataFrame([(version, label, lookup.to_json())],
                                          "version int, label string, lookup string")
         row.write.mode("append").parquet(self._log_path(name))

@@ -98,8 +98,6 @@ def scale_columns(df: DataFrame, cols: Sequence[str], prefix: str = "scaled_",
     Pass ``std`` from training rows to scale other rows the same way.
     """
     if std is None:
-        # The statistics job and the scaled output both scan ``df``; keep it once.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         sd = column_std(df, cols)
     else:
         sd = dict(std)

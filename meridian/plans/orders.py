@@ -85,7 +85,9 @@ def parse_orders(files: DataFrame, payload: str = "order_json") -> DataFrame:
     """
     text = decode_payload(payload)
     parsed = files.select("path", "modificationTime", parse_order_json(text).alias("_p"), text.alias("_text"))
-    malformed = F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull() | F.col("_text").isNull()
+    # The parser stops after the first object; as the only element of a list, nothing may follow it.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), "array<string>")) == 1
+    malformed = F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull() | ~F.coalesce(alone, F.lit(False))
     return parsed.select(
         "path",
         "modificationTime",

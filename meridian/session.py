@@ -89,5 +89,6 @@ def namespace_for(source_dir: str) -> str:
     models apart, so a stream restarted from its checkpoint never mixes two
     inputs.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    place = source_dir.rstrip("/") if ":/" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return f"src_{digest}"

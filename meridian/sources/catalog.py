@@ -29,7 +29,7 @@ def register_table(spark: SparkSession, lake: Lake, layer: str, name: str) -> st
 
 def create_table_as(spark: SparkSession, lake: Lake, layer: str, name: str, sql: str) -> DataFrame:
     """Store the result of a SQL query as a lake table (replacing it)."""
-    return lake.rewrite(spark.sql(sql), layer, name)
+    return lake.overwrite(spark.sql(sql), layer, name)
 
 
 def with_required(df: DataFrame, not_null: Iterable[str]) -> DataFrame:

@@ -1,15 +1,18 @@
 """Layered table storage: bronze, silver and gold tables as Parquet folders.
 
-A ``Lake`` maps ``(layer, table)`` to a folder under one root and gives the
-few write modes the jobs use: full overwrite, append, and an in-place rewrite
-that stages the new contents first (Spark refuses to overwrite a path the same
-plan is reading).  Tables are addressed by path so that a job restarted in a
-new session, or on another cluster, finds them without a shared metastore.
+A ``Lake`` maps ``(layer, table)`` to a folder under one root and gives the two
+write modes the jobs use: full refresh and append.  A refresh writes a folder of
+its own and then names it in the table's small version list, so results that
+still read the previous contents keep working, and a table can be refreshed from
+itself.  Earlier folders stay until whoever runs the lake removes them.  Tables
+are addressed by path so that a job restarted in a new session, or on another
+cluster, finds them without a shared metastore.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -34,8 +37,17 @@ class Lake:
         return cls(spark, root=root, namespace=namespace_for(source_dir))
 
     # -- locations ---------------------------------------------------------
+    def _versions(self, layer: str, name: str) -> str:
+        return f"{self.root}/_versions/{layer}/{name}"
+
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """The folder with the table's current contents."""
+        folder = f"{self.root}/{layer}/{name}"
+        try:
+            newest = self.spark.read.text(self._versions(layer, name)).agg({"value": "max"}).first()[0]
+        except AnalysisException:
+            return folder
+        return f"{folder}/{newest}" if newest else folder
 
     def checkpoint(self, *parts: str) -> str:
         """Checkpoint folder of one streaming query, under the shared checkpoint root.
@@ -87,31 +99,19 @@ class Lake:
 
     # -- writes ------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Full refresh of a table; returns the stored table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        """Full refresh of a table, also from itself; returns the stored table.
+
+        Of two refreshes at once, the one that started last is current.
+        """
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(f"{self.root}/{layer}/{name}/{version}", partitionBy=partition_by)
+        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(self._versions(layer, name))
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         df.write.mode("append").parquet(self.path(layer, name))
         return self.read(layer, name)
 
-    def rewrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace a table with ``df`` even when ``df`` reads that table.
-
-        The new contents are written to the table's staging folder first, so
-        the plan no longer depends on the files being replaced; the staging
-        folder is reused by the next rewrite.  Not atomic: one writer per
-        table.
-        """
-        staging = f"{self.root}/_staging/{layer}/{name}"
-        df.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        staged.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
-
     def create_if_absent(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """Declare an empty table with ``schema`` unless it already exists."""
         if not self.exists(layer, name):

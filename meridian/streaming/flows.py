@@ -3,32 +3,23 @@ silver load, the streaming sales fact and streaming churn scoring.
 
 Every flow appends to a Parquet table through a file sink with its own
 checkpoint, so a stop and restart neither loses nor repeats rows, and the
-sink's commit log hides files of unfinished batches from readers.  Every
-stateful step is bounded in event time by a watermark: deduplication keeps
-keys only for its delay, and the stream-stream join carries an equal-time
-condition so both sides' state is evicted once the watermark passes.
+sink's commit log hides files of unfinished batches from readers.  Files and
+orders are deduplicated against the table they land in, so late arrivals are
+never lost.  The stream-stream join carries an equal-time condition, so both
+sides' state is evicted once the watermark passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-from meridian.functions.scalars import day_key, decode_payload, surrogate_key
+from pyspark.sql.types import StructType
+
+from meridian.functions.scalars import day_key, surrogate_key
 from meridian.operators.relational import stamp_audit
 from meridian.plans import orders as order_plan
 from meridian.plans import sales as sales_plan
@@ -103,98 +94,48 @@ def run_until_done(query: StreamingQuery) -> list[dict]:
 
 # -- bronze ----------------------------------------------------------------------------
 
-_LISTING_SCHEMA = StructType([
-    StructField("path", StringType()), StructField("modificationTime", TimestampType()),
-    StructField("length", LongType()), StructField("order_json", BinaryType()),
-])
-# Paths are spread over this many state groups; each group remembers its recently landed paths.
-PATH_BUCKETS = 4096
-_SEEN_SCHEMA = StructType([
-    StructField("paths", ArrayType(StringType())), StructField("first_seen_ms", ArrayType(LongType())),
-])
-
-
-def _first_listing(delay_ms: int):
-    def run(key, pdfs, state: GroupState):
-        watermark = state.getCurrentWatermarkMs()
-        seen: dict[str, int] = {}
-        if state.exists:
-            paths, times = state.get
-            seen = dict(zip(paths, times))
-        chunks = [pdf for pdf in pdfs if len(pdf)]
-        if chunks:
-            rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-            rows = rows.sort_values(["path", "modificationTime", "length"], kind="stable") \
-                .drop_duplicates("path", keep="first")
-            fresh = rows[~rows["path"].isin(seen.keys())]
-            if len(fresh):
-                times_ms = (fresh["modificationTime"].astype("int64") // 1_000_000).tolist()
-                seen.update(zip(fresh["path"].tolist(), times_ms))
-                yield fresh[["path", "modificationTime", "length", "order_json"]]
-        # Forget paths once the watermark has passed their first listing by the delay.
-        seen = {p: t for p, t in seen.items() if t + delay_ms > watermark}
-        if seen:
-            state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(min(seen.values()) + delay_ms)
-        elif state.exists:
-            state.remove()
-    return run
-
-
-def first_listing_per_path(files: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Each path once: its earliest listing, even when re-listings share a micro-batch.
-
-    A stateful operator keyed by a hash bucket of the path keeps, per bucket,
-    the paths landed within the last ``dedupe_delay`` of event time; each call
-    takes the earliest new listing of every path in its bucket.  Bucketing
-    keeps the number of grouped calls per batch bounded while state stays
-    bounded by the delay.
-    """
-    delay_ms = int(_interval_seconds(dedupe_delay) * 1000)
-    return (
-        files.select(*FILE_COLUMNS).withWatermark("modificationTime", dedupe_delay)
-        .withColumn("_bucket", F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(_first_listing(delay_ms), _LISTING_SCHEMA, _SEEN_SCHEMA, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
+def append_new_keys(stream: DataFrame, lake: Lake, layer: str, name: str, key: str,
+                    shape: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Append each key of a stream to a lake table once, however late or often it arrives.
 
+    ``shape`` turns a micro-batch into table rows with one row per ``key``.
+    Rows whose key the table already holds are left out, so the table itself is
+    the memory: no watermark forgets a key, and a batch repeated after a crash
+    adds only what is missing.  Null keys are not stored.
+    """
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        rows = shape(batch).filter(F.col(key).isNotNull())
+        if lake.exists(layer, name):
+            rows = rows.join(lake.read(layer, name).select(key), key, "left_anti")
+        lake.append(rows, layer, name)
 
-def _interval_seconds(text: str) -> float:
-    number, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return float(number) * scale
+    return (stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", lake.stream_checkpoint(layer, name)).trigger(availableNow=True).start())
 
 
-def land_files(files: DataFrame, dedupe_delay: str = "1 day", load_ts: datetime | None = None) -> DataFrame:
-    """One row per distinct path (its earliest listing), bytes untouched, stamped for bronze."""
-    deduped = first_listing_per_path(files, dedupe_delay)
-    return stamp_audit(deduped.select(*FILE_COLUMNS), "bronze", PROCESS_ID, load_ts)
+def earliest_listing(files: DataFrame) -> DataFrame:
+    """Each path once: its earliest listing, then the shortest content, then the smallest."""
+    row = F.struct(*FILE_COLUMNS)
+    rank = F.struct("modificationTime", "length", F.sha2("order_json", 256))
+    return files.groupBy("path").agg(F.min_by(row, rank).alias("row")).select("row.*")
 
 
-def land_text(files: DataFrame, dedupe_delay: str = "1 day", load_ts: datetime | None = None) -> DataFrame:
-    """Like :func:`land_files` but keeping only the decoded document text."""
-    deduped = first_listing_per_path(files, dedupe_delay)
-    text = deduped.select(decode_payload("order_json").alias("order_json"))
-    return stamp_audit(text, "bronze", PROCESS_ID, load_ts)
+def land_files(files: DataFrame, lake: Lake, layer: str = "bronze", name: str = "order_listings",
+               load_ts: datetime | None = None) -> StreamingQuery:
+    """Land one row per distinct path, bytes untouched, stamped for bronze."""
+    return append_new_keys(files, lake, layer, name, "path", lambda batch: stamp_audit(
+        earliest_listing(batch).select(*FILE_COLUMNS), "bronze", PROCESS_ID, load_ts))
 
 
 # -- silver ----------------------------------------------------------------------------
 
-def parsed_order_stream(bronze: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Parsed bronze documents with items, one per order id within the dedupe delay.
+def land_documents(bronze: DataFrame, lake: Lake, layer: str = "silver", name: str = "order_documents") -> StreamingQuery:
+    """Parse landed files once and keep one document with items per order id, as the batch load does."""
+    def shape(batch: DataFrame) -> DataFrame:
+        parsed = order_plan.parse_orders(batch).filter(F.col("has_items"))
+        return order_plan.distinct_orders(parsed)
 
-    The watermark runs on the order time (arrival time when the order time
-    is unreadable), so state is bounded; an order more than the delay older
-    than the newest seen may be dropped as late.
-    """
-    parsed = order_plan.parse_orders(bronze).filter(F.col("has_items"))
-    ts = order_plan.parse_event_time(F.col("doc.order_timestamp"))
-    keyed = parsed.withColumns({
-        "order_id": F.col("doc.order_id"),
-        "_event_ts": F.coalesce(ts, F.col("modificationTime")),
-    })
-    return keyed.withWatermark("_event_ts", dedupe_delay).dropDuplicatesWithinWatermark(["order_id"])
+    return append_new_keys(bronze, lake, layer, name, "order_id", shape)
 
 
 def rejects_stream(bronze: DataFrame) -> DataFrame:

@@ -76,3 +76,23 @@ def test_landing_loads_pick_up_only_new_files(spark, folder):
     copies = load_binary_incremental(spark, landing, lake, "bronze", "order_files", "*.json")
     assert copies.count() == 3
     assert load_binary_incremental(spark, landing, lake, "bronze", "order_files", "*.json").count() == 3
+
+
+def test_refresh_leaves_open_results_readable(spark, scratch):
+    from meridian.sources.lake import Lake
+
+    lake = Lake(spark, f"{scratch}/refresh")
+    opened = lake.overwrite(spark.range(5), "gold", "numbers")
+    lake.overwrite(lake.read("gold", "numbers").filter("id > 2"), "gold", "numbers")
+    assert opened.count() == 5
+    assert sorted(r.id for r in lake.read("gold", "numbers").collect()) == [3, 4]
+
+
+def test_text_after_the_order_is_malformed(spark):
+    from meridian.plans.orders import parse_orders
+
+    order = '{"order_id": "1", "products": [{"product_id": "2"}]}'
+    texts = [order, f" {order}\n", f"{order} x", f"{order}{order}", f"{order},{order}", order[:-2], "5", None]
+    files = spark.createDataFrame([(str(k), None, t) for k, t in enumerate(texts)], "path string, modificationTime timestamp, order_json string")
+    found = {r.path: r.malformed for r in parse_orders(files).collect()}
+    assert [found[str(k)] for k in range(len(texts))] == [False, False, True, True, True, True, True, True]

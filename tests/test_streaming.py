@@ -81,17 +81,19 @@ def test_path_relisted_in_a_later_batch_lands_once(spark, lake_root):
     # made-up listings: p1 and p2 land in the first file; p1 is listed again, later, in the second
     first = [("p1", datetime(2024, 3, 1, 10, 0), 3, b"one"), ("p2", datetime(2024, 3, 1, 10, 1), 3, b"two"),
              ("p2", datetime(2024, 3, 1, 10, 2), 5, b"two-b")]
-    second = [("p1", datetime(2024, 3, 1, 11, 0), 5, b"one-b"), ("p3", datetime(2024, 3, 1, 11, 1), 5, b"three")]
+    # p1 is listed again a month later, beside a file that arrives weeks late
+    second = [("p1", datetime(2024, 4, 1, 11, 0), 5, b"one-b"), ("p3", datetime(2024, 4, 1, 11, 1), 5, b"three"),
+              ("late", datetime(2024, 1, 1, 9, 0), 4, b"late")]
     spark.createDataFrame(first, BINARY_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "a"))
     spark.createDataFrame(second, BINARY_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "b"))
     stream = (spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
               .withColumnRenamed("content", "order_json"))
     lake = Lake(spark, os.path.join(lake_root, "relist"))
-    progress = flows.run_until_done(flows.append_to_table(flows.land_files(stream), lake, "bronze", "orders"))
+    progress = flows.run_until_done(flows.land_files(stream, lake))
     assert sum(1 for p in progress if p["numInputRows"] > 0) == 2
-    landed = {r["path"]: bytes(r["order_json"]) for r in lake.read("bronze", "orders").collect()}
-    assert landed == {"p1": b"one", "p2": b"two", "p3": b"three"}
+    landed = {r["path"]: bytes(r["order_json"]) for r in lake.read("bronze", "order_listings").collect()}
+    assert landed == {"p1": b"one", "p2": b"two", "p3": b"three", "late": b"late"}
 
 
 def test_removed_table_is_rebuilt_not_resumed(spark, lake_root):
@@ -102,5 +104,5 @@ def test_removed_table_is_rebuilt_not_resumed(spark, lake_root):
     root = os.path.join(lake_root, "rebuild")
     first = streams.bronze_order_files_ingest(spark, src, root).count()
     lake = Lake.for_source(spark, src, root)
-    shutil.rmtree(lake.path("bronze", "orders"))  # the test removes the table folder it made
+    shutil.rmtree(lake.path("bronze", "order_listings"))  # the test removes the table folder it made
     assert streams.bronze_order_files_ingest(spark, src, root).count() == first
