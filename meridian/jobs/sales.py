@@ -173,3 +173,8 @@ def fact_rows_for_maintenance(spark: SparkSession, source_dir: str) -> DataFrame
     """The batch fact with a text day key."""
     return sales_plan.fact_with_text_date(build_fact(spark, source_dir)).select(*sales_plan.FACT_COLUMNS)
 
+
+def daily_sales_fact_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The items that the sales fact leaves out, as written beside it."""
+    daily_sales_fact(spark, source_dir, lake_root)
+    return lake_for(spark, source_dir, lake_root).read("gold", "daily_sales_fact_rejects")

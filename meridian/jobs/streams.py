@@ -125,3 +125,9 @@ def churn_score_stream(spark: SparkSession, source_dir: str, lake_root: str | No
     out = scored.select("interaction_id", "customer_id", "prediction")
     flows.run_until_done(flows.append_to_table(out, lake, "gold", "churn_contact_scores"))
     return lake.read("gold", "churn_contact_scores")
+
+
+def silver_order_items_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The item table of the streaming silver load, written from the same documents as its headers."""
+    silver_orders_stream(spark, source_dir, lake_root)
+    return lake_for(spark, source_dir, lake_root).read("silver", "order_items_stream")

@@ -75,15 +75,12 @@ def sales_fact_from_items(items: DataFrame, width: str = DEFAULT_WIDTH, process_
 
 
 def fact_rejects(items: DataFrame) -> DataFrame:
-    """Item rows left out of the fact because a key part is NULL, with the reason."""
-    reason = (
-        F.when(F.col("order_timestamp").isNull(), F.lit("null_timestamp"))
-        .when(F.col("customer_id").isNull(), F.lit("null_customer"))
-        .otherwise(F.lit("null_product"))
-    )
+    """Item rows left out of the fact, with every null part of its key as the reason."""
+    parts = ["order_timestamp", "customer_id", "product_id"]
+    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in parts])
     return items.filter(~_fact_key_ok()).select(
-        "order_id", "item_position", "customer_id", "product_id", "order_timestamp", reason.alias("reason")
-    )
+        "order_id", "item_position", "customer_id", "product_id", "order_timestamp", "quantity", "line_total",
+        reason.alias("reason"))
 
 
 def sales_fact(orders: DataFrame, items: DataFrame, width: str = DEFAULT_WIDTH, process_id: str = PROCESS_ID,
