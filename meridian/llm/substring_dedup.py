@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.llm.words import hashed_words, window_hashes
-from meridian.session import checkpoint_root
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -76,8 +74,8 @@ def _windows(width: int) -> Callable[[Batches], Batches]:
             h, d = h[order], d[order]
             first = np.flatnonzero(np.diff(h, prepend=~h[:1]))
             smallest = np.repeat(d[first], np.diff(first, append=len(h)))
-            yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(h.view(np.int64)), pa.array(d > smallest)],
-                                             names=["doc_id", "window", "repeated"])
+            yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(h.view(np.int64)), pa.array(smallest)],
+                                             names=["doc_id", "window", "first"])
     return run
 
 
@@ -118,19 +116,17 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     words, and texts shorter than a window are returned whole.  Rows that share
     an id never cut each other; a row without an id neither cuts nor is cut.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     known = rows.filter("doc_id is not null")
     marks = known.mapInArrow(_marks(width), "doc_id long, mark long")
-    # Marks are read back from the shuffle twice: to find the shared ones, and to hand them to their documents.
     group = Window.partitionBy("mark")
     shared = marks.withColumns({"lo": F.min("doc_id").over(group), "hi": F.max("doc_id").over(group)}) \
         .filter("lo < hi").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
     windows = known.join(shared, "doc_id").select("doc_id", "text", "marks") \
-        .mapInArrow(_windows(width), "doc_id long, window long, repeated boolean").checkpoint()
-    first = F.min("doc_id").over(Window.partitionBy("window"))
-    later = windows.filter("not repeated").withColumn("first", first).filter("doc_id > first").select("doc_id", "window")
-    repeated = windows.filter("repeated").select("doc_id", "window").unionByName(later) \
-        .groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
+        .mapInArrow(_windows(width), "doc_id long, window long, first long")
+    # A settled row is a group of its own, so a very common window is spread over its documents.
+    settled = F.when(F.col("first") < F.col("doc_id"), F.col("doc_id"))
+    repeated = windows.withColumn("lowest", F.min("first").over(Window.partitionBy("window", settled))) \
+        .filter(F.col("lowest") < F.col("doc_id")).groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
     return rows.join(repeated, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(
         _remove(width), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
