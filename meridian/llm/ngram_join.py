@@ -229,10 +229,14 @@ class _Join:
         sketches = self.docs.mapInArrow(_sketches(width, percent), (
             "doc_id long, n_shingles long, set_id binary, bits binary, keys array<long>")).checkpoint()
         self.light = sketches.select("doc_id", "n_shingles", "set_id", "bits").checkpoint()
-        group = Window.partitionBy("key")
-        self.members = sketches.select("doc_id", F.explode("keys").alias("key")) \
-            .withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)}) \
-            .filter(F.col("first") < F.col("last")).select("key", "doc_id", "first").checkpoint()
+        group = Window.partitionBy("block")
+        # Blocks that the same documents share give the same pairs, so one of them is enough.  The new
+        # key stands for that set of documents; sets that share a key by chance only add candidates.
+        self.members = sketches.select("doc_id", F.explode("keys").alias("block")) \
+            .withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group),
+                          "odd": F.bit_xor("doc_id").over(group), "mean": F.avg("doc_id").over(group)}) \
+            .filter(F.col("first") < F.col("last")) \
+            .select(F.xxhash64("first", "last", "odd", "mean").alias("key"), "doc_id", "first").distinct().checkpoint()
 
     def copies(self) -> DataFrame:
         """Links of documents with equal sets to the smallest one of them."""
