@@ -265,9 +265,12 @@ class _Join:
         return both.select("a", "b", "sa", "sb").mapInArrow(_similar_sets(self.percent), "a long, b long")
 
     def across(self, components: DataFrame) -> DataFrame:
-        """Candidate pairs that share a block and are still in different components."""
+        """Candidate pairs that share a block and are still in different components.
+
+        The smallest document of a block has been compared with all others, so only those others take part.
+        """
         labels = components.select(F.col("node").alias("doc_id"), "component_id")
-        rows = self.members.select("key", "doc_id").join(labels, "doc_id", "left") \
+        rows = self.members.filter("doc_id <> first").select("key", "doc_id").join(labels, "doc_id", "left") \
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         split = rows.groupBy("key").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"), F.count("*").alias("n")) \
             .filter("lo < hi").select("key", F.ceil(F.col("n") / TILE).cast("int").alias("sides"))
