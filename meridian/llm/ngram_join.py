@@ -100,14 +100,15 @@ def _sketches(width: int, percent: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             sizes, marks, bits, keys, seen = [], [], [], [], set()
-            for shingles in ngram_sets(batch.column("text"), width):
+            for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), ngram_sets(batch.column("text"), width)):
                 spread = mix(shingles)
                 mark = np.array([np.bitwise_xor.reduce(spread), spread.sum(dtype=np.uint64)], np.uint64).tobytes()
                 sizes.append(len(shingles))
                 marks.append(mark if len(shingles) else None)
                 bits.append(parity_bits(shingles).tobytes() if len(shingles) else None)
-                fresh = len(shingles) > 0 and mark not in seen  # equal sets of a batch take part once
-                seen.add(mark)
+                fresh = len(shingles) > 0 and doc_id is not None and mark not in seen  # equal sets of a batch take part once
+                if fresh:
+                    seen.add(mark)
                 keys.append(np.concatenate(block_keys(shingles, percent)).view(np.int64) if fresh else np.empty(0, np.int64))
             flat = pa.array(np.concatenate(keys) if keys else np.empty(0, np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -224,7 +225,7 @@ class _Join:
     """The documents of one join and the steps that compare them."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int) -> None:
-        self.docs = docs.filter("doc_id is not null").select("doc_id", "text")
+        self.docs = docs.select("doc_id", "text")
         self.width, self.percent = width, percent
         sketches = self.docs.mapInArrow(_sketches(width, percent), (
             "doc_id long, n_shingles long, set_id binary, bits binary, keys array<long>")).checkpoint()
@@ -240,7 +241,7 @@ class _Join:
 
     def copies(self) -> DataFrame:
         """Links of documents with equal sets to the smallest one of them."""
-        sets = self.light.filter("set_id is not null").select("set_id", "doc_id")
+        sets = self.light.filter("set_id is not null and doc_id is not null").select("set_id", "doc_id")
         first = sets.groupBy("set_id").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
         return sets.join(first, "set_id").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
@@ -289,8 +290,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Documents link when the Jaccard similarity of their sets of ``width``-word
     n-grams (A-Z lower-cased) is at least ``percent`` / 100; ``component_id`` is
     the smallest id reachable by links.  A text with fewer words is one n-gram.
-    Null and empty texts link with nothing.  Rows without an id are left out;
-    rows that share an id are one document that links through any of its texts.
+    Null and empty texts link with nothing.  Rows without an id link with nothing either and have
+    no component; rows that share an id are one document that links through any of its texts.
     """
     checkpoint_root(docs.sparkSession)
     join = _Join(docs, width, percent)
@@ -305,6 +306,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that are the first of their component, with all their columns."""
-    first = near_duplicates(docs, width, percent).filter("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
+    """The rows of ``docs`` that are the first of their component or have no id, with all their columns."""
+    later = near_duplicates(docs, width, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
+    return docs.join(later, F.col("doc_id") == F.col("_later"), "left_anti")

@@ -206,6 +206,21 @@ def test_urls_follow_the_longest_rule(spark):
         ("x.org", "/a", None), ("", "", None), ("", "", None), ("b:", "//c/d", None)]
 
 
+def test_rows_without_an_id_keep_their_place(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    data = [(None, text), (None, text), (None, None), (1, text), (2, text + " x"), (3, None)]
+    docs = spark.createDataFrame([(*r, "s") for r in data], "doc_id long, text string, source string").coalesce(1)
+    out = [(r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()]
+    assert sorted(out, key=str) == sorted([(None, 56, None), (None, 56, None), (None, 0, None), (1, 56, 1), (2, 57, 1), (3, 0, 3)], key=str)
+    assert sorted(str(r.doc_id) for r in ngram_join.drop_near_duplicates(docs).collect()) == ["1", "3", "None", "None", "None"]
+    equal = exact_dedup.exact_duplicates(docs).collect()
+    assert len(equal) == 6 and sorted(r.group_size for r in equal) == [1, 2, 2, 3, 3, 3]
+    assert exact_dedup.drop_exact_duplicates(docs).count() == 3
+    assert substring_dedup.remove_repeated_passages(docs).count() == 6
+    assert mixing.mix_sources(docs).count() == 6
+    assert packing.pack(packing.token_pieces(docs)).count() == 6
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert ngram_join.near_duplicates(empty).count() == 0
