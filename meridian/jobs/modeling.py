@@ -252,15 +252,15 @@ def loan_default_scoring(spark: SparkSession, source_dir: str, version: int = 3,
 
 # -- houses ---------------------------------------------------------------------
 
-def _house_rows(spark: SparkSession, source_dir: str, lake_root: str | None):
-    features = housing_jobs.housing_features(spark, source_dir, lake_root=lake_root)
+def _house_rows(spark: SparkSession, source_dir: str, lake_root: str | None, as_of: str | None = None):
+    features = housing_jobs.housing_features(spark, source_dir, as_of, lake_root)
     houses = source_table(spark, source_dir, "houses")
     labelled = features.join(houses.select(housing_plan.KEY, housing_plan.LABEL), housing_plan.KEY, "inner")
     return features, houses, labelled
 
 
-def _house_split_rows(spark: SparkSession, source_dir: str, lake_root: str | None):
-    features, houses, _ = _house_rows(spark, source_dir, lake_root)
+def _house_split_rows(spark: SparkSession, source_dir: str, lake_root: str | None, as_of: str | None = None):
+    features, houses, _ = _house_rows(spark, source_dir, lake_root, as_of)
     split = housing_plan.random_split(houses, features)
     return features, split.join(features, housing_plan.KEY, "inner")
 
@@ -303,13 +303,14 @@ def house_price_model_comparison(spark: SparkSession, source_dir: str, lake_root
     """Six price regressors on one random split; hold-out errors per model, each saved as a version."""
     lake = lake_for(spark, source_dir, lake_root)
     registry = registry_for(lake)
-    _, data = _house_split_rows(spark, source_dir, lake_root)
+    as_of = str(spark.sql("SELECT current_date()").first()[0])
+    _, data = _house_split_rows(spark, source_dir, lake_root, as_of)
     data = sized_for_training(data)
     try:
         train = data.filter("split = 'train'")
         test = data.filter("split = 'test'")
         label = housing_plan.LABEL
-        lookup = FeatureLookup(housing_jobs.FEATURE_TABLE, (housing_plan.KEY,), tuple(HOUSE_FEATURES), label)
+        lookup = FeatureLookup(housing_jobs.FEATURE_TABLE, (housing_plan.KEY,), tuple(HOUSE_FEATURES), label, as_of)
         knn_path = f"{registry.root}/{HOUSE_MODEL}/_knn_train/{uuid.uuid4().hex}"
 
         def fit_pipeline(estimator):
@@ -338,13 +339,17 @@ def house_price_model_comparison(spark: SparkSession, source_dir: str, lake_root
 
 def house_price_scoring(spark: SparkSession, source_dir: str, version: int = 6,
                         lake_root: str | None = None) -> DataFrame:
-    """Score every house id with a pinned saved version (trained by the comparison if absent)."""
+    """Score every house id with a pinned saved version (trained by the comparison if absent).
+
+    House ages are counted to the day the version was trained, so its predictions never drift.
+    """
     lake = lake_for(spark, source_dir, lake_root)
     registry = registry_for(lake)
     if not registry.has_version(HOUSE_MODEL, version):
         house_price_model_comparison(spark, source_dir, lake_root)
-    keys = source_table(spark, source_dir, "houses").select(housing_plan.KEY)
-    return score_batch(registry, lake, keys, HOUSE_MODEL, version).select(housing_plan.KEY, "prediction")
+    houses = source_table(spark, source_dir, "houses")
+    return score_batch(registry, lake, houses.select(housing_plan.KEY), HOUSE_MODEL, version,
+                       lambda lookup: housing_plan.housing_features(houses, lookup.as_of)).select(housing_plan.KEY, "prediction")
 
 
 # -- card-holder segmentation and tiers --------------------------------------------

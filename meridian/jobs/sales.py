@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.jobs.common import lake_for, source_table
 from meridian.jobs.masters import calendar, product_dimension
@@ -22,6 +23,7 @@ from meridian.plans import sales as sales_plan
 from meridian.sources.lake import Lake
 
 ORDER_FILES = "order_files"
+FACT_ORIGIN = "daily_sales_fact_origin"
 
 
 def landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,12 +76,31 @@ def daily_sales_fact(spark: SparkSession, source_dir: str, lake_root: str | None
     disk when needed) instead of parsing the files twice.
     """
     lake = lake_for(spark, source_dir, lake_root)
+    origin = fact_origin(spark, source_dir, width)
     items = fact_items(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lake.overwrite(sales_plan.fact_rejects(items), "gold", "daily_sales_fact_rejects")
-        return lake.overwrite(sales_plan.sales_fact_from_items(items, width), "gold", "daily_sales_fact")
+        fact = lake.overwrite(sales_plan.sales_fact_from_items(items, width), "gold", "daily_sales_fact")
     finally:
         items.unpersist()
+    lake.overwrite(spark.createDataFrame([(origin,)], "origin string"), "gold", FACT_ORIGIN)
+    return fact
+
+
+def fact_origin(spark: SparkSession, source_dir: str, width: str = sales_plan.DEFAULT_WIDTH) -> str:
+    """What a fact is built from: its window width and the paths, sizes and times of the files behind it."""
+    parts = ["file_path", "file_size", "file_modification_time"]
+    files = source_table(spark, source_dir, ORDER_FILES).select(*[f"_metadata.{c}" for c in parts]).distinct()
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*parts))).first()
+    return f"{width}:{count}:{digest}"
+
+
+def stored_fact(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The stored sales fact, built first when there is none or the order files have changed since."""
+    lake = lake_for(spark, source_dir, lake_root)
+    if lake.exists("gold", FACT_ORIGIN) and lake.read("gold", FACT_ORIGIN).first()[0] == fact_origin(spark, source_dir):
+        return lake.read("gold", "daily_sales_fact")
+    return daily_sales_fact(spark, source_dir, lake_root)
 
 
 def daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,36 +109,29 @@ def daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_plan.daily_sales_from_items(fact_items(spark, source_dir))
 
 
-def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver daily totals beside the batch fact, per day.
-
-    Both sides start from the same item rows in one query, so Spark reuses
-    the parse-and-deduplicate shuffle for both instead of running it twice.
-    """
-    lake_for(spark, source_dir)
-    items = fact_items(spark, source_dir)
-    totals = sales_plan.daily_sales_from_items(items)
-    fact = sales_plan.sales_fact_from_items(items)
-    return sales_plan.reconcile_sales(totals, fact)
+def sales_reconciliation(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Daily totals of the order items beside the stored fact, per day."""
+    fact = stored_fact(spark, source_dir, lake_root)
+    return sales_plan.reconcile_sales(daily_sales_totals(spark, source_dir), fact)
 
 
 def global_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_plan.global_sales_totals(build_fact(spark, source_dir))
+    return sales_plan.global_sales_totals(stored_fact(spark, source_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    return sales_plan.top_customers_by_sales(build_fact(spark, source_dir), n)
+    return sales_plan.top_customers_by_sales(stored_fact(spark, source_dir), n)
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = lake_for(spark, source_dir, lake_root)
     return sales_plan.sales_by_category_month(
-        build_fact(spark, source_dir), product_dimension(spark, source_dir, lake, lake_root), calendar(spark)
+        stored_fact(spark, source_dir, lake_root), product_dimension(spark, source_dir, lake, lake_root), calendar(spark)
     )
 
 
 def weekend_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_plan.weekend_sales_share(build_fact(spark, source_dir), calendar(spark))
+    return sales_plan.weekend_sales_share(stored_fact(spark, source_dir), calendar(spark))
 
 
 # -- maintenance statements -----------------------------------------------------
@@ -148,7 +162,12 @@ def fact_clone_period(spark: SparkSession, source_dir: str, month_map: Mapping[s
                       lake_root: str | None = None) -> DataFrame:
     """Build the text-keyed fact, then append copies of Nov/Dec 2024 as Jan/Feb 2025."""
     lake = lake_for(spark, source_dir, lake_root)
-    _store_text_fact(lake, build_fact(spark, source_dir))
+    _store_text_fact(lake, stored_fact(spark, source_dir, lake_root))
+    return append_period_copies(lake, month_map)
+
+
+def append_period_copies(lake: Lake, month_map: Mapping[str, str] | None = None) -> DataFrame:
+    """Append copies of some months to the text-keyed fact table, once more on every call."""
     table = lake.read("gold", "daily_sales_fact_text")
     copies = sales_plan.clone_period(table, month_map)
     # The copies read the table they are appended to, so stage them first.
@@ -158,20 +177,20 @@ def fact_clone_period(spark: SparkSession, source_dir: str, month_map: Mapping[s
 
 def append_fact_rows(spark: SparkSession, source_dir: str, fact: DataFrame, rows: Sequence[Mapping[str, object]],
                      lake_root: str | None = None) -> DataFrame:
-    """Store ``fact``, then append literal rows cast to its column types.
+    """Store ``fact`` as a table of its own, then append literal rows cast to its column types.
 
     Refuses the whole insert, before writing, if any value does not cast or a
     row names an unknown column.
     """
     lake = lake_for(spark, source_dir, lake_root)
-    stored = lake.overwrite(fact, "gold", "daily_sales_fact")
+    stored = lake.overwrite(fact, "gold", "daily_sales_fact_extended")
     new_rows = sales_plan.insert_values(spark, stored.schema, rows)
-    return lake.append(new_rows, "gold", "daily_sales_fact")
+    return lake.append(new_rows, "gold", "daily_sales_fact_extended")
 
 
 def fact_rows_for_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The batch fact with a text day key."""
-    return sales_plan.fact_with_text_date(build_fact(spark, source_dir)).select(*sales_plan.FACT_COLUMNS)
+    return sales_plan.fact_with_text_date(stored_fact(spark, source_dir)).select(*sales_plan.FACT_COLUMNS)
 
 
 def daily_sales_fact_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

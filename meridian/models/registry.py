@@ -19,21 +19,25 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class FeatureLookup:
-    """How a model finds its features: a feature table joined on its keys."""
+    """How a model finds its features: a feature table joined on its keys.
+
+    ``as_of`` is the day that ages were counted to in training.
+    """
 
     table: str
     keys: tuple[str, ...]
     features: tuple[str, ...]
     label: str | None = None
+    as_of: str | None = None
 
     def to_json(self) -> str:
         return json.dumps({"table": self.table, "keys": list(self.keys), "features": list(self.features),
-                           "label": self.label})
+                           "label": self.label, "as_of": self.as_of})
 
     @staticmethod
     def from_json(text: str) -> "FeatureLookup":
         d = json.loads(text)
-        return FeatureLookup(d["table"], tuple(d["keys"]), tuple(d["features"]), d.get("label"))
+        return FeatureLookup(d["table"], tuple(d["keys"]), tuple(d["features"]), d.get("label"), d.get("as_of"))
 
 
 class ModelRegistry:

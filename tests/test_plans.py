@@ -32,5 +32,17 @@ def test_fact_scan_reads_only_needed_columns(spark):
         assert "length" not in line.split("ReadSchema:")[1]
 
 
-def test_parse_and_dedupe_shuffle_is_reused_by_reconciliation(spark):
-    assert "ReusedExchange" in _plan(sales.sales_reconciliation(spark, data_dir()))
+def _order_scans(df) -> int:
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return sum("FileScan parquet" in line and "order_files" in line for line in final.split("\n"))
+
+
+def test_reconciliation_parses_the_order_files_once(spark):
+    alone = _order_scans(sales.daily_sales_totals(spark, data_dir()))
+    assert 0 < _order_scans(sales.sales_reconciliation(spark, data_dir())) <= alone
+
+
+@pytest.mark.parametrize("report", [sales.global_sales_totals, sales.top_customers_by_sales,
+                                    sales.sales_by_category_month, sales.weekend_sales_share])
+def test_reports_read_the_stored_fact(spark, report):
+    assert _order_scans(report(spark, data_dir())) == 0
