@@ -12,8 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,17 +70,6 @@ def index_strings(df: DataFrame, cols: Sequence[str], drop_original: bool = True
     return out, model
 
 
-def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
-    """Pack columns into one vector column (NULLs are refused by the assembler)."""
-    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="error").transform(df)
-
-
-def unpack_vector(df: DataFrame, vector_col: str, names: Sequence[str]) -> DataFrame:
-    """Unpack a vector column into named double columns."""
-    arr = vector_to_array(F.col(vector_col))
-    return df.withColumns({n: arr[i] for i, n in enumerate(names)}).drop(vector_col)
-
-
 def column_std(df: DataFrame, cols: Sequence[str], as_float: bool = True) -> dict[str, float | None]:
     """Sample standard deviation of each column (as 32-bit floats), one job."""
     def val(c: str) -> Column:

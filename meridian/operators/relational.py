@@ -1,5 +1,5 @@
-"""DataFrame -> DataFrame building blocks: projection, filters, joins,
-aggregates, top-1 per key, sort, limit and union.
+"""DataFrame -> DataFrame building blocks: clean column names, audit columns,
+hierarchy and aggregate joins, top-1 per key and union.
 
 Each is a thin, declarative use of the DataFrame API so that Catalyst can push
 filters into scans, prune columns, collapse projections and pick the join
@@ -9,34 +9,12 @@ strategy; none forces a strategy by hand.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def _col(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-# -- projections -----------------------------------------------------------
-
-def select_columns(df: DataFrame, cols: Sequence[ColumnOrName]) -> DataFrame:
-    """Keep and order columns."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
 _UNSAFE_NAME = re.compile(r"[ /\-]")
 
 
@@ -57,12 +35,6 @@ def sanitize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = True) -> DataFrame:
-    """Cast columns to SQL types; lenient mode turns unreadable text into NULL."""
-    exprs = {c: (F.col(c).try_cast(t) if lenient else F.col(c).cast(t)) for c, t in types.items()}
-    return df.withColumns(exprs)
-
-
 def stamp_audit(df: DataFrame, layer: str, process_id: str, load_ts: datetime | None = None) -> DataFrame:
     """Set ``process_id`` and ``<layer>_load_ts``.
 
@@ -73,39 +45,6 @@ def stamp_audit(df: DataFrame, layer: str, process_id: str, load_ts: datetime |
     return df.withColumns({"process_id": F.lit(process_id), f"{layer}_load_ts": ts})
 
 
-# -- filters and null handling -----------------------------------------------
-
-def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
-    return df.filter(predicate)
-
-
-def filter_prefixes(df: DataFrame, col: ColumnOrName, prefixes: Iterable[str]) -> DataFrame:
-    """Rows whose text starts with any of the prefixes (LIKE 'p%' joined by OR)."""
-    cond = None
-    for p in prefixes:
-        c = _col(col).cast("string").startswith(p)
-        cond = c if cond is None else (cond | c)
-    return df.filter(cond if cond is not None else F.lit(False))
-
-
-def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL in ``subset``, or in any column."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
-def fill_nulls(df: DataFrame, values: Mapping[str, object] | float | int) -> DataFrame:
-    """A constant per column, or one number for every numeric column."""
-    if isinstance(values, Mapping):
-        return df.fillna(dict(values))
-    return df.fillna(values)
-
-
-# -- joins ---------------------------------------------------------------------
-
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
 def flatten_hierarchy(leaf: DataFrame, parents: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Chain inner joins from a leaf up through its parents; orphans drop out.
 
@@ -126,28 +65,6 @@ def attach_aggregates(base: DataFrame, aggs: DataFrame, on: str | Sequence[str],
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(fill).cast(aggs.schema[c].dataType)) for c in agg_cols})
 
 
-# -- aggregates ------------------------------------------------------------------
-
-def group_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str | None = None) -> DataFrame:
-    """Average, minimum and maximum of ``value`` per key."""
-    p = prefix or value
-    return df.groupBy(*keys).agg(
-        F.avg(value).alias(f"avg_{p}"), F.min(value).alias(f"min_{p}"), F.max(value).alias(f"max_{p}")
-    )
-
-
-def global_totals(df: DataFrame, sums: Sequence[str] = (), avgs: Sequence[str] = ()) -> DataFrame:
-    """Ungrouped sums and averages, one row."""
-    exprs = [F.sum(c).alias(f"sum_{c}") for c in sums] + [F.avg(c).alias(f"avg_{c}") for c in avgs]
-    return df.agg(*exprs)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-# -- window functions, sorts, limits, set operations ---------------------------------
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Top-1 row per key by ``order_by`` (put tie-breaks last).
 
@@ -158,20 +75,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one row per key."""
-    return df.dropDuplicates(list(keys))
-
-
-def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
-    return df.orderBy(*keys, ascending=ascending)
-
-
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """First ``n`` rows; with ``order_by`` this is a top-k."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Stack tables by column position, keeping duplicates."""
     out = dfs[0]

@@ -53,11 +53,18 @@ def test_logistic_regression_reaches_its_optimum(spark):
         z = x @ w + b
         return np.mean(np.logaddexp(0, z) - y * z) + (w @ w) / (2 * n)
 
-    best = objective(w, b)
-    rng = np.random.default_rng(0)
+    # The optimum by Newton steps, halved while they do not improve.
+    ones, ridge = np.column_stack([x, np.ones(n)]), np.diag([1 / n] * x.shape[1] + [0])
+    best = np.zeros(x.shape[1] + 1)
     for _ in range(50):
-        dw = rng.normal(size=w.shape) * 1e-3 * (np.abs(w) + 1e-6)
-        assert objective(w + dw, b + rng.normal() * 1e-4) >= best * (1 - 1e-4)
+        chance = 1 / (1 + np.exp(-ones @ best))
+        slope = ones.T @ (chance - y) / n + ridge @ best
+        step = np.linalg.solve((ones * (chance * (1 - chance))[:, None]).T @ ones / n + ridge, slope)
+        while objective(*np.split(best - step, [-1])) > objective(*np.split(best, [-1])) and np.abs(step).max() > 1e-12:
+            step = step / 2
+        best = best - step
+    assert np.abs(slope).max() < 1e-6
+    assert objective(w, b) <= objective(*np.split(best, [-1])) * (1 + 1e-4)
     p = model.transform(rows).select(vector_to_array("probability")[1].alias("p")).toPandas()["p"]
     assert ((p > 0) & (p < 1)).all()
 
