@@ -51,6 +51,7 @@ _LOOSE = {
 }
 FEATURES = ["kind_no", "length", "digits", "letters", "marks", "luhn", "largest_part", "space_before", "space_after",
             "context_digits", "context_cue", "context_secret"]
+SCORE_STEPS = 1024  # thresholds are multiples of one part in so many
 _CUES = r"(?i)mail|write|contact|phone|call|tel|mobile|card|visa|pay|host|server|addr"
 _SECRETS = r"(?i)token|key|secret|version|id\b|isbn|no\."
 
@@ -139,24 +140,35 @@ def train_span_model(exact: DataFrame, max_rows: int = 6_000, precision: float =
     """Trees that tell personal spans from look-alikes, and a threshold for each kind.
 
     Examples are the exact patterns' own matches: those that pass their checks
-    against those that fail, at most ``max_rows`` of them, chosen by hash.  The
-    leading plus of a phone number is hidden, as the looser forms lack it.  A
-    fifth is held out; a kind's threshold is the lowest score from which the
-    held-out examples reach ``precision``.  A kind without such a score adds nothing.
+    against those that fail.  The leading plus of a phone number is hidden, as the
+    looser forms lack it.  The trees are fitted on at most ``max_rows`` distinct
+    values of each kind, chosen by hash, so neither a common kind nor a text with
+    many copies crowds out a rare one.  At least a fifth of the values is held out.
+    A kind's threshold is the lowest score from which all its matches that the trees
+    were not fitted on reach ``precision``; of cards, those with 16 digits, as the
+    looser form has no others.  A kind without such a score adds nothing.
     """
     value = F.when(F.col("kind") == "phone", F.regexp_replace("value", r"^\+[0-9]{1,3}[ .-]?", "")).otherwise(F.col("value"))
     rows = exact.filter((F.col("kind") != "card") | F.length(_digits(F.col("value"))).between(12, 19)) \
-        .withColumns({"value": value, "order": F.xxhash64("value", "start", F.lit(seed)), "label": F.col("valid").cast("double")}) \
-        .orderBy("order").limit(max_rows)
-    examples = _assembled(rows).select("kind", "order", "label", "features").repartition(2, "order").checkpoint()
-    fit, test = examples.filter(F.pmod("order", F.lit(5)) > 0), examples.filter(F.pmod("order", F.lit(5)) == 0)
+        .withColumns({"value": value, "label": F.col("valid").cast("double")}).withColumn("order", F.xxhash64("kind", "value", F.lit(seed)))
+    offered = rows.filter(F.pmod("order", F.lit(5)) > 0).select("kind", "order").distinct()
+    chosen = [offered.filter(F.col("kind") == kind).orderBy("order").limit(max_rows) for kind in KINDS]
+    last = dict(functools.reduce(DataFrame.unionByName, chosen).groupBy("kind").agg(F.max("order")).collect())
+    up_to_last = functools.reduce(lambda c, k: c | ((F.col("kind") == k) & (F.col("order") <= last[k])), last, F.lit(False))
+    fitted = (F.pmod("order", F.lit(5)) > 0) & up_to_last
+    one = F.min_by(F.struct("label", "value", "before", "after"), F.xxhash64("before", "after", "label"))
+    fit = _assembled(rows.filter(fitted).groupBy("kind", "order").agg(one.alias("one")).select("kind", "order", "one.*")) \
+        .select("order", "label", "features").repartition(2, "order").checkpoint()
     if fit.select("label").distinct().count() < 2:
         return None, {}
     trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, stepSize=0.3, seed=seed).fit(fit)
-    scored = trees.transform(test).select("kind", "label", vector_to_array("probability")[1].alias("p"))
-    upward = Window.partitionBy("kind").orderBy(F.desc("p"))
-    good = scored.withColumn("reached", F.avg("label").over(upward)).filter(F.col("reached") >= precision)
-    return trees, {kind: max(p, 0.5) for kind, p in good.groupBy("kind").agg(F.min("p")).collect()}
+    step = F.floor(vector_to_array("probability")[1] * SCORE_STEPS).alias("step")
+    like_loose = (F.col("kind") != "card") | (F.length(_digits(F.col("value"))) == 16)
+    steps = trees.transform(_assembled(rows.filter(~fitted & like_loose))).select("kind", "label", step) \
+        .groupBy("kind", "step").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    upward = Window.partitionBy("kind").orderBy(F.desc("step"))
+    good = steps.withColumn("reached", F.sum("good").over(upward) / F.sum("n").over(upward)).filter(F.col("reached") >= precision)
+    return trees, {kind: max(least / SCORE_STEPS, 0.5) for kind, least in good.groupBy("kind").agg(F.min("step")).collect()}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

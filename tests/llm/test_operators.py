@@ -135,6 +135,23 @@ def test_personal_data_matches_the_plain_patterns(spark):
     assert out[4] == out[5] == out[6] == []
 
 
+def test_rare_kinds_keep_their_threshold_among_many_copies(spark):
+    # Made-up numbers and addresses: few cards and phones among many copies of one e-mail address.
+    rng = random.Random(6)
+
+    def card(good: bool) -> str:
+        digits = [rng.randrange(10) for _ in range(15)]
+        total = sum(d if k % 2 else d * 2 - 9 * (d > 4) for k, d in enumerate(digits))
+        return "".join(map(str, [*digits, (-total + (not good)) % 10]))
+
+    rows = [("email", "a@b.example", True)] * 3000 + [("email", f"u{k}@b.example", True) for k in range(600)]
+    rows += [("card", card(k % 2 == 0), k % 2 == 0) for k in range(120)]
+    matches = spark.createDataFrame([(*r, k, "pay ", " now") for k, r in enumerate(rows)],
+                                    "kind string, value string, valid boolean, start long, before string, after string")
+    trees, least = pii.train_span_model(matches, max_rows=100)
+    assert trees is not None and set(least) == {"email", "card"}
+
+
 def test_quality_reaches_held_out_accuracy(spark):
     rng = random.Random(1)
     good, bad = [f"g{k}" for k in range(300)], [f"b{k}" for k in range(300)]
