@@ -49,6 +49,9 @@ _LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ ./_-]{0,2}[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9+(])(?:00[1-9][0-9]{0,2}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
+# Every match of the looser form holds a match of these.
+_LOOSE_HINT = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9](?:\.|\[\.\]|,)[0-9]{1,3}(?:\.|\[\.\]|,)[0-9]",
+               "card": r"[0-9]{4}[ ./_-]{0,2}[0-9]{4}", "phone": r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"}
 FEATURES = ["kind_no", "length", "digits", "letters", "marks", "luhn", "largest_part", "space_before", "space_after",
             "context_digits", "context_cue", "context_secret"]
 SCORE_STEPS = 1024  # thresholds are multiples of one part in so many
@@ -111,8 +114,8 @@ def exact_spans(rows: DataFrame) -> DataFrame:
 
 def loose_spans(rows: DataFrame) -> DataFrame:
     """Spans that the high-recall generators propose in ``rows`` (``row``, ``text``)."""
-    some = rows.filter(F.col("text").rlike(r"[0-9]{3}|@|[(\[]at[)\]]"))
-    return functools.reduce(DataFrame.unionByName, [_matches(some, k, p, None) for k, p in _LOOSE.items()])
+    return functools.reduce(DataFrame.unionByName, [
+        _matches(rows.filter(F.col("text").rlike(_LOOSE_HINT[k])), k, p, None) for k, p in _LOOSE.items()])
 
 
 def span_features(spans: DataFrame) -> DataFrame:
