@@ -6,6 +6,8 @@ and its neighbours, and returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from meridian.llm import (
     substring_dedup,
     url_filter,
 )
+from meridian.session import checkpoint_root
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
@@ -74,8 +77,9 @@ def vector_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shard of each document, none above its byte limit."""
-    return sharding.assign_shards(table(spark, source_dir, "documents"))
+    """Documents written by shard, none above its byte limit: the shard of each and the file that holds it."""
+    written = sharding.write_shards(table(spark, source_dir, "documents"), f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}")
+    return written.select("doc_id", "bytes", "shard", "shard_bytes", "shard_docs", F.col("_metadata.file_path").alias("file"))
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
