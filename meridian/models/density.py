@@ -1,24 +1,23 @@
 """Exact DBSCAN (Ester et al., 1996) for two-dimensional points on Spark.
 
-Points fall into square cells whose diagonal is ``eps``, so two points of
-one cell are always neighbours, and every neighbour of a point lies in the
-5 x 5 block of cells around it.
-
-1. A cell with at least ``min_samples`` points holds only core points.
-   Points of sparser cells count their neighbours against the points of
-   their block, cell by cell, in NumPy.
-2. A cell is linked to a later cell of its block when some core point of one
-   lies within ``eps`` of some core point of the other; the test stops at its
-   first hit and emits one row per linked cell pair, never one per point pair.
+Points with equal coordinates are one place with a count.  Places fall into square
+cells whose diagonal is ``eps``, so two points of one cell are always neighbours,
+and every neighbour of a point lies in the 5 x 5 block of cells around it.
+
+1. A cell with at least ``min_samples`` points holds only core points.  Places of
+   sparser cells, which are few to a cell, count their neighbours in their block.
+2. Two cells of a block are linked when some core place of one lies within ``eps``
+   of some core place of the other.  Cells are compared by the places that face each
+   other, first of whole cells, then of ever finer strips where that leaves it open,
+   so a comparison never takes all places of one cell to all of another.
 3. Clusters are the connected components of the linked cells: union-find
    inside tiles of cells (one grouped pass), then smallest-label propagation
    with pointer jumping between the tiles' local components, each round
    written and read back.  Clusters are named by their smallest core id.  A non-core point within ``eps`` of a
    core point joins the smallest such cluster; the rest are noise ('-1').
 
-A grouped call handles a bucket of 8 x 8 cells with the points of their
-blocks, so the work per call is bounded by local density, not by the number
-of points.
+Only the union-find runs in Python, on a tile's cells and their links, so no
+grouped call grows with the number of points.
 """
 
 from __future__ import annotations
@@ -27,132 +26,76 @@ import itertools
 import math
 import uuid
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.session import checkpoint_root
 
 REACH = 2
 NOISE = "-1"
-# Largest cell list joined map-side (broadcast) to filter visitors; a larger
-# list is joined with a shuffle instead.
-CELL_LIST_BROADCAST_LIMIT = 2_000_000
+# Strips to a cell's side, level by level; None stands for one strip to each coordinate.
+STRIPS = (1, 8, 64, 512, 4096, 32768, None)
 
 
-def _block_offsets() -> list[tuple[int, int]]:
-    return [(dx, dy) for dx in range(-REACH, REACH + 1) for dy in range(-REACH, REACH + 1)]
+def _offsets(steps: list[tuple[int, int, int]]) -> Column:
+    """An array of (axis, dx, dy)."""
+    return F.array(*[F.struct(F.lit(axis).alias("axis"), F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"))
+                     for axis, dx, dy in steps])
 
 
-def _spread(cells: DataFrame, cols: list[str]) -> DataFrame:
-    """Each point copied to every cell of its block, as a visitor of that host cell."""
-    offs = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"))
-                     for dx, dy in _block_offsets()])
-    return cells.select(*cols, "cx", "cy", F.explode(offs).alias("o")).select(
-        *cols, F.col("cx").alias("vx"), F.col("cy").alias("vy"),
-        (F.col("cx") + F.col("o.dx")).alias("hx"), (F.col("cy") + F.col("o.dy")).alias("hy"))
+def _near(places: DataFrame, few: DataFrame, eps: float) -> DataFrame:
+    """Pairs within ``eps`` of each other: columns of ``places``, and ``px`` and ``py`` of a place of ``few``."""
+    block = _offsets([(0, dx, dy) for dx in range(-REACH, REACH + 1) for dy in range(-REACH, REACH + 1)])
+    spread = few.select(F.col("x").alias("px"), F.col("y").alias("py"), F.col("cx").alias("ox"), F.col("cy").alias("oy"), F.inline(block)) \
+        .select("px", "py", (F.col("ox") + F.col("dx")).alias("cx"), (F.col("oy") + F.col("dy")).alias("cy"))
+    dx, dy = F.col("x") - F.col("px"), F.col("y") - F.col("py")
+    return places.join(spread, ["cx", "cy"]).filter(dx * dx + dy * dy <= eps * eps)
 
 
-BUCKET = 8  # host cells per side handled by one grouped call
+def _linked_cells(core: DataFrame, eps: float, side: float) -> DataFrame:
+    """Pairs of cells, each once, that hold places of ``core`` within ``eps`` of each other.
 
-
-def _per_cell(own: pd.DataFrame, near: pd.DataFrame):
-    """Pairs of (host cell key, own rows, near rows) inside one bucket."""
-    near_by_cell = {k: g for k, g in near.groupby(["hx", "hy"])} if len(near) else {}
-    for k, g in own.groupby(["hx", "hy"]):
-        yield (int(k[0]), int(k[1])), g, near_by_cell.get(k, near.iloc[0:0])
-
-
-def _only_to(visitors: DataFrame, cells: DataFrame, keep_also=None) -> DataFrame:
-    """Visitors whose host cell is in ``cells`` (or that satisfy ``keep_also``).
-
-    ``cells`` (hx, hy) is measured and broadcast when it is small enough, so
-    unneeded copies are dropped before the shuffle.
+    Along the axis ``u`` on which the cells lie apart, only the places of a strip that
+    reach farthest towards the other cell matter.  They give the least distance that
+    two strips can have, and one that they do have.  Strips between these bounds are
+    cut finer; with a single ``v`` in each the bounds are equal.
     """
-    marked = cells.select(F.col("hx").alias("hx"), F.col("hy").alias("hy"), F.lit(True).alias("_wanted")).distinct()
-    side = F.broadcast(marked) if marked.count() <= CELL_LIST_BROADCAST_LIMIT else marked
-    joined = visitors.join(side, ["hx", "hy"], "left")
-    cond = F.col("_wanted").isNotNull()
-    if keep_also is not None:
-        cond = cond | keep_also
-    kept = joined.filter(cond).drop("_wanted")
-    # Fresh column identities: the cell list shares lineage with the points.
-    return kept.select(*[F.col(c).alias(c) for c in kept.columns])
-
-
-def _count_neighbours(eps: float, min_samples: int):
-    eps2 = eps * eps
-
-    def run(_key, own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        ids, counts = [], []
-        if len(own):
-            for _cell, mine, others in _per_cell(own, near):
-                if len(mine) >= min_samples:
-                    ids.append(mine["id"].to_numpy())
-                    counts.append(np.full(len(mine), len(mine), dtype=np.int64))
-                    continue
-                p = mine[["x", "y"]].to_numpy(dtype=np.float64)
-                q = others[["x", "y"]].to_numpy(dtype=np.float64)
-                d2 = ((p[:, None, :] - q[None, :, :]) ** 2).sum(axis=2)
-                ids.append(mine["id"].to_numpy())
-                counts.append((d2 <= eps2).sum(axis=1).astype(np.int64))
-        if not ids:
-            return pd.DataFrame({"id": pd.Series([], dtype=object), "n": pd.Series([], dtype="int64")})
-        return pd.DataFrame({"id": np.concatenate(ids), "n": np.concatenate(counts)})
-    return run
+    views = core.select("cx", "cy", F.inline(F.array(*[
+        F.struct(F.lit(axis).alias("axis"), F.col(u).alias("u"), F.col(v).alias("v")) for axis, u, v in ((0, "x", "y"), (1, "y", "x"))])))
+    later = _offsets([(0, dx, dy) for dx in range(1, REACH + 1) for dy in range(-REACH, REACH + 1)] + [(1, 0, dy) for dy in range(1, REACH + 1)])
+    cells = core.select("cx", "cy").distinct()
+    waiting = cells.select("cx", "cy", F.inline(later)).select(
+        "cx", "cy", "axis", (F.col("cx") + F.col("dx")).alias("bx"), (F.col("cy") + F.col("dy")).alias("by"),
+        F.lit(0).cast("long").alias("a_up"), F.lit(0).cast("long").alias("b_up"))
+    linked, up = None, F.lit(0).cast("long")
+    for parts in STRIPS:
+        strip = F.floor(F.col("v") / (side / parts)).cast("long") if parts else F.col("v")
+        strips = views.groupBy("cx", "cy", "axis", up.alias("up"), (F.lit(0).cast("long") if parts == 1 else strip).alias("strip")).agg(
+            F.min("v").alias("low"), F.max("v").alias("high"), F.min(F.struct("u", "v")).alias("first"), F.max(F.struct("u", "v")).alias("last"))
+        a = strips.select("cx", "cy", "axis", F.col("up").alias("a_up"), F.col("strip").alias("a_strip"),
+                          F.col("low").alias("a_low"), F.col("high").alias("a_high"), F.col("last").alias("a"))
+        b = strips.select(F.col("cx").alias("bx"), F.col("cy").alias("by"), "axis", F.col("up").alias("b_up"), F.col("strip").alias("b_strip"),
+                          F.col("low").alias("b_low"), F.col("high").alias("b_high"), F.col("first").alias("b"))
+        apart, across = F.col("b.u") - F.col("a.u"), F.col("b.v") - F.col("a.v")
+        least = F.greatest(F.lit(0.0), F.col("b_low") - F.col("a_high"), F.col("a_low") - F.col("b_high"))
+        hit = apart * apart + across * across <= eps * eps
+        # A hit needs no strips, so all hits of two cells are one row.
+        tested = waiting.join(a, ["cx", "cy", "axis", "a_up"]).join(b, ["bx", "by", "axis", "b_up"]) \
+            .filter(apart * apart + least * least <= eps * eps) \
+            .select("cx", "cy", "axis", "bx", "by", F.when(~hit, F.col("a_strip")).cast("long").alias("a_up"),
+                    F.when(~hit, F.col("b_strip")).cast("long").alias("b_up")).distinct().checkpoint()
+        found = tested.filter("a_up is null").select("cx", "cy", "bx", "by")
+        linked = found if linked is None else linked.unionByName(found)
+        waiting = tested.filter("a_up is not null").join(found, ["cx", "cy", "bx", "by"], "left_anti").checkpoint()
+        if waiting.isEmpty():
+            break
+        up = F.lit(0).cast("long") if parts == 1 else strip
+    return linked
 
 
-def _link_cells(eps: float):
-    eps2 = eps * eps
-    empty = {"kind": pd.Series([], dtype=object), "id": pd.Series([], dtype=object),
-             "hx": pd.Series([], dtype="int64"), "hy": pd.Series([], dtype="int64"),
-             "bx": pd.Series([], dtype="int64"), "by": pd.Series([], dtype="int64")}
-
-    def run(_key, own_all: pd.DataFrame, near_all: pd.DataFrame) -> pd.DataFrame:
-        if len(own_all) == 0 or len(near_all) == 0:
-            return pd.DataFrame(empty)
-        parts = [one_cell(cell, own, near) for cell, own, near in _per_cell(own_all, near_all)]
-        parts = [p for p in parts if p is not None]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(empty)
-
-    def one_cell(cell, own: pd.DataFrame, near: pd.DataFrame):
-        if len(near) == 0:
-            return None
-        hx, hy = cell
-        kind, pid, bx, by = [], [], [], []
-        near_core = near[near["core"].astype(bool)]
-        own_core = own[own["core"].astype(bool)]
-        if len(own_core) and len(near_core):
-            p = own_core[["x", "y"]].to_numpy(dtype=np.float64)
-            for (vx, vy), grp in near_core.groupby(["vx", "vy"]):
-                if (int(vx), int(vy)) <= (hx, hy):
-                    continue
-                q = grp[["x", "y"]].to_numpy(dtype=np.float64)
-                for start in range(0, len(q), 2048):
-                    blk = q[start:start + 2048]
-                    if (((p[:, None, :] - blk[None, :, :]) ** 2).sum(axis=2) <= eps2).any():
-                        kind.append("edge")
-                        pid.append(None)
-                        bx.append(int(vx))
-                        by.append(int(vy))
-                        break
-        own_border = own[~own["core"].astype(bool)]
-        if len(own_border) and len(near_core):
-            q = near_core[["x", "y"]].to_numpy(dtype=np.float64)
-            qc = list(zip(near_core["vx"].astype("int64"), near_core["vy"].astype("int64")))
-            for i, (px, py) in enumerate(own_border[["x", "y"]].to_numpy(dtype=np.float64)):
-                hits = np.nonzero((q[:, 0] - px) ** 2 + (q[:, 1] - py) ** 2 <= eps2)[0]
-                for cell in sorted({qc[h] for h in hits}):
-                    kind.append("border")
-                    pid.append(own_border["id"].iloc[i])
-                    bx.append(int(cell[0]))
-                    by.append(int(cell[1]))
-        n = len(kind)
-        if n == 0:
-            return None
-        return pd.DataFrame({"kind": kind, "id": pid, "hx": [hx] * n, "hy": [hy] * n, "bx": bx, "by": by})
-    return run
+def _cell_key(x: Column, y: Column) -> Column:
+    return F.concat_ws(":", x.cast("string"), y.cast("string"))
 
 
 def _components(labels: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
@@ -247,41 +190,31 @@ def dbscan(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
     """``points`` has ``id`` (text), ``x``, ``y``; returns ``id`` and ``cluster`` ('-1' for noise)."""
     root = checkpoint_root(points.sparkSession)
     side = eps / math.sqrt(2.0)
-    cells = points.select(
+    named = points.select(
         F.col("id").cast("string").alias("id"), F.col("x").cast("double").alias("x"),
         F.col("y").cast("double").alias("y"),
-    ).withColumns({"cx": F.floor(F.col("x") / side).cast("long"), "cy": F.floor(F.col("y") / side).cast("long")})
+    ).filter("x is not null and y is not null").checkpoint()
+    places = named.groupBy("x", "y").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).withColumns(
+        {"cx": F.floor(F.col("x") / side).cast("long"), "cy": F.floor(F.col("y") / side).cast("long")}).checkpoint()
 
-    own = cells.select("id", "x", "y", F.col("cx").alias("hx"), F.col("cy").alias("hy"))
     # Only cells with fewer than min_samples points count neighbours; the rest are all core.
-    sparse = own.groupBy("hx", "hy").count().filter(F.col("count") < min_samples).select("hx", "hy")
-    near = _only_to(_spread(cells, ["id", "x", "y"]), sparse)
-    bucket = [F.floor(F.col("hx") / BUCKET).alias("bx_"), F.floor(F.col("hy") / BUCKET).alias("by_")]
-    counts = own.groupBy(*bucket).cogroup(near.groupBy(*bucket)).applyInPandas(
-        _count_neighbours(eps, min_samples), "id string, n long")
-    flagged = cells.join(counts, "id").withColumn("core", F.col("n") >= F.lit(min_samples)).checkpoint()
-
-    own2 = flagged.select("id", "x", "y", "core", F.col("cx").alias("hx"), F.col("cy").alias("hy"))
-    # Links need core visitors only: from later cells (each cell pair is tested once), and
-    # from every direction for cells that hold a non-core point (border assignment).
-    with_border = own2.filter(~F.col("core")).select("hx", "hy")
-    later = (F.col("vx") > F.col("hx")) | ((F.col("vx") == F.col("hx")) & (F.col("vy") > F.col("hy")))
-    near2 = _only_to(_spread(flagged.filter("core"), ["id", "x", "y", "core"]), with_border, keep_also=later)
-    links = own2.groupBy(*bucket).cogroup(near2.groupBy(*bucket)).applyInPandas(
-        _link_cells(eps), "kind string, id string, hx long, hy long, bx long, by long").checkpoint()
-
-    cell_key = lambda x, y: F.concat_ws(":", x.cast("string"), y.cast("string"))
-    core_cells = flagged.filter("core").groupBy("cx", "cy").agg(F.min("id").alias("label")) \
-        .select("cx", "cy", cell_key(F.col("cx"), F.col("cy")).alias("node"), "label")
-    edges = links.filter("kind = 'edge'").select(
-        "hx", "hy", "bx", "by",
-        cell_key(F.col("hx"), F.col("hy")).alias("a"), cell_key(F.col("bx"), F.col("by")).alias("b"))
+    sparse_cells = places.groupBy("cx", "cy").agg(F.sum("n").alias("here")).filter(F.col("here") < min_samples).select("cx", "cy")
+    sparse = places.join(sparse_cells, ["cx", "cy"], "left_semi").checkpoint()
+    crowded = _near(places, sparse, eps).groupBy("px", "py").agg(F.sum("n").alias("near")).filter(F.col("near") >= min_samples) \
+        .select(F.col("px").alias("x"), F.col("py").alias("y"))
+    outer = sparse.join(crowded, ["x", "y"], "left_anti").checkpoint()
+    core = places.join(outer.select("x", "y"), ["x", "y"], "left_anti").checkpoint()
+
+    core_cells = core.groupBy("cx", "cy").agg(F.min("first_id").alias("label")) \
+        .select("cx", "cy", _cell_key(F.col("cx"), F.col("cy")).alias("node"), "label")
+    edges = _linked_cells(core, eps, side).select(
+        F.col("cx").alias("hx"), F.col("cy").alias("hy"), "bx", "by",
+        _cell_key(F.col("cx"), F.col("cy")).alias("a"), _cell_key(F.col("bx"), F.col("by")).alias("b"))
     comp = _tiled_components(core_cells, edges, f"{root}/dbscan-{uuid.uuid4().hex[:12]}")
 
-    core_pts = flagged.filter("core").select("id", cell_key(F.col("cx"), F.col("cy")).alias("node")) \
-        .join(comp, "node").select("id", F.col("label").alias("cluster"))
-    border = links.filter("kind = 'border'").select("id", cell_key(F.col("bx"), F.col("by")).alias("node")) \
-        .join(comp, "node").groupBy("id").agg(F.min("label").alias("cluster"))
-    labelled = core_pts.unionByName(border)
-    return flagged.select("id").join(labelled, "id", "left").select(
+    inside = core.select("x", "y", _cell_key(F.col("cx"), F.col("cy")).alias("node")) \
+        .join(comp, "node").select("x", "y", F.col("label").alias("cluster"))
+    border = _near(core, outer, eps).select("px", "py", _cell_key(F.col("cx"), F.col("cy")).alias("node")).distinct() \
+        .join(comp, "node").groupBy(F.col("px").alias("x"), F.col("py").alias("y")).agg(F.min("label").alias("cluster"))
+    return named.join(inside.unionByName(border), ["x", "y"], "left").select(
         "id", F.coalesce(F.col("cluster"), F.lit(NOISE)).alias("cluster"))

@@ -73,6 +73,30 @@ def test_border_point_takes_smallest_cluster(spark):
     assert _run(spark, pts2, 10.0, 3) == brute_force(pts2, 10.0, 3)
 
 
+def test_cells_with_many_places_match_brute_force(spark):
+    rng = random.Random(3)
+    pts = [(f"p{i:04d}", rng.choice([0, 14, 28, 42]) + rng.uniform(0, 4.1), rng.uniform(0, 30)) for i in range(900)]
+    pts += [(f"q{i:04d}", 100 + 10.02 * (i % 2) + 0.05 * rng.random(), rng.uniform(0, 0.5)) for i in range(300)]
+    pts += [(f"r{i:04d}", rng.uniform(0, 0.5), 100 + 10.02 * (i % 2) + 0.05 * rng.random()) for i in range(300)]
+    assert _run(spark, pts, 10.0, 5) == brute_force(pts, 10.0, 5)
+    assert _run(spark, pts, 1.0, 4) == brute_force(pts, 1.0, 4)
+
+
+def test_no_grouped_call_grows_with_the_points(spark, monkeypatch):
+    from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+    largest, apply = [], PandasCogroupedOps.applyInPandas
+
+    def measured(self, func, schema):
+        largest.extend(max([r["count"] for r in g.count().collect()], default=0) for g in (self._gd1, self._gd2))
+        return apply(self, func, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", measured)
+    pts = [(f"t{i:04d}", 3.0 * (i % 7) + i / 1e4, float(i % 3)) for i in range(3000)]
+    assert set(_run(spark, pts, 10.0, 2).values()) == {"t0000"}
+    assert largest and max(largest) < 50
+
+
 def test_transaction_job_matches_brute_force(spark):
     from conftest import data_dir
     from meridian.jobs import segments
