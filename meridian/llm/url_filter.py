@@ -19,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from meridian.session import checkpoint_root
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-FEATURES = ["length", "host_length", "host_labels", "path_length", "depth", "digit_ratio", "hyphens", "entropy",
-            "parameters", "escapes", "secure", "suffix_rate", "domain_rate"]
+LEXICAL = ["length", "host_length", "host_labels", "path_length", "depth", "digit_ratio", "hyphens", "entropy",
+           "parameters", "escapes", "secure"]
+FEATURES = [*LEXICAL, "suffix_rate", "domain_rate"]
+RATES_BROADCAST_LIMIT = 500_000
 Rule = tuple[str, str, str]
 
 
@@ -48,60 +52,62 @@ def match_rules(host: Column, path: Column, rules: list[Rule]) -> Column:
     return out
 
 
-def _suffixes(host: str) -> tuple[str, str]:
-    labels = host.split(".")
-    return labels[-1], ".".join(labels[-2:])
+def _suffixes(host: str | Column) -> tuple[Column, Column]:
+    return F.substring_index(host, ".", -1), F.substring_index(host, ".", -2)
 
 
-def lexical_features(url: str, host: str, path: str, rates: dict[str, float], usual: float) -> list[float]:
-    """The values of ``FEATURES`` for one URL."""
+def lexical_features(url: str, host: str, path: str) -> list[float]:
+    """The values of ``LEXICAL`` for one URL."""
     n = max(len(url), 1)
     query = url.partition("?")[2].partition("#")[0]
     return [
         len(url), len(host), host.count(".") + 1, len(path), sum(map(bool, path.split("/"))), sum(c.isdigit() for c in url) / n,
         host.count("-"), -sum(k / n * math.log2(k / n) for k in Counter(url).values()), len([p for p in query.split("&") if p]),
-        len(url.encode()) - len(unquote_to_bytes(url)), float(url[:6].lower() == "https:"),
-        *(rates.get(s, usual) for s in _suffixes(host))]
+        len(url.encode()) - len(unquote_to_bytes(url)), float(url[:6].lower() == "https:")]
 
 
 class UrlModel:
     """Boosted trees fitted on labelled URLs."""
 
     def __init__(self, labelled: DataFrame, max_rows: int = 8_000, seed: int = 3) -> None:
-        """``labelled`` has ``url``, ``host``, ``path`` and ``blocked`` (0 or 1); about ``max_rows`` of them, chosen by
-        hash, are used, which bounds the suffix table too.  With one class only, that class is every answer."""
-        rows = labelled.filter("url is not null and blocked in (0, 1)") \
-            .orderBy(F.xxhash64("url", F.lit(seed))).limit(max_rows).select("url", "host", "path", "blocked").collect()
-        total, bad = Counter(), Counter()
-        for r in rows:
-            for s in _suffixes(r.host):
-                total[s] += 1
-                bad[s] += r.blocked
-        self.usual = sum(r.blocked for r in rows) / len(rows) if rows else 0.0
-        self.rates = {s: (bad[s] + 5 * self.usual) / (n + 5) for s, n in total.items()}
+        """``labelled`` has ``url``, ``host``, ``path`` and ``blocked`` (0 or 1).  The block rates of suffixes and domains
+        count all of them; the trees are fitted on about ``max_rows``, chosen by hash.  With one class only, that class is
+        every answer."""
+        checkpoint_root(labelled.sparkSession)
+        rows = labelled.filter("url is not null and blocked in (0, 1)").select("url", "host", "path", "blocked")
+        self.usual = float(rows.agg(F.avg("blocked")).first()[0] or 0.0)
         self.trees = None
         if 0 < self.usual < 1:
-            data = [(*map(float, lexical_features(r.url, r.host, r.path, self.rates, self.usual)), float(r.blocked)) for r in rows]
+            rates = rows.select(F.explode(F.array(*_suffixes("host"))).alias("suffix"), "blocked").groupBy("suffix").agg(
+                ((F.sum("blocked") + 5 * self.usual) / (F.count("*") + 5)).alias("rate")).checkpoint()
+            self.rates = F.broadcast(rates) if rates.count() <= RATES_BROADCAST_LIMIT else rates
+            chosen = rows.orderBy(F.xxhash64("url", F.lit(seed))).limit(max_rows)
+            data = self._with_features(chosen).select(*FEATURES, F.col("blocked").cast("double")).collect()
             frame = labelled.sparkSession.createDataFrame(data, [*FEATURES, "blocked"]).coalesce(2)
             self.trees = GBTClassifier(labelCol="blocked", maxIter=12, maxDepth=4, stepSize=0.3, seed=seed).fit(
                 VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame))
 
-    def score(self, urls: DataFrame) -> DataFrame:
-        """Add ``blocked_score`` (0 to 1) to ``urls``, which has ``url``, ``host`` and ``path``; a null URL counts as empty."""
-        if self.trees is None:
-            return urls.withColumn("blocked_score", F.lit(float(self.usual)))
-        rates, usual = self.rates, self.usual
-
+    def _with_features(self, urls: DataFrame) -> DataFrame:
+        """Add the columns of ``FEATURES``; a suffix without labelled URLs has the overall rate."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [lexical_features(u or "", h or "", p or "", rates, usual)
+                rows = [lexical_features(u or "", h or "", p or "")
                         for u, h, p in zip(*(batch.column(c).to_pylist() for c in ("url", "host", "path")))]
-                columns = zip(*rows) if rows else [()] * len(FEATURES)
+                columns = zip(*rows) if rows else [()] * len(LEXICAL)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, *(pa.array(c, pa.float64()) for c in columns)], names=[*batch.schema.names, *FEATURES])
+                    [*batch.columns, *(pa.array(c, pa.float64()) for c in columns)], names=[*batch.schema.names, *LEXICAL])
 
-        schema = StructType([*urls.schema, *(StructField(name, DoubleType()) for name in FEATURES)])
-        scored = self.trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(urls.mapInArrow(run, schema)))
+        out = urls.mapInArrow(run, StructType([*urls.schema, *(StructField(name, DoubleType()) for name in LEXICAL)]))
+        for name, suffix in zip(("suffix_rate", "domain_rate"), _suffixes("host")):
+            rates = self.rates.select(F.col("suffix").alias("rated"), F.col("rate").alias(name))
+            out = out.withColumn("rated", suffix).join(rates, "rated", "left").drop("rated").fillna(self.usual, [name])
+        return out
+
+    def score(self, urls: DataFrame) -> DataFrame:
+        """Add ``blocked_score`` (0 to 1) to ``urls``, which has ``url``, ``host`` and ``path``; a null URL counts as empty."""
+        if self.trees is None:
+            return urls.withColumn("blocked_score", F.lit(float(self.usual)))
+        scored = self.trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(self._with_features(urls)))
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("blocked_score"))
 
 
