@@ -17,6 +17,7 @@ from meridian.llm import (
     mixing,
     ngram_join,
     packing,
+    phrase_index,
     pii,
     quality,
     sharding,
@@ -99,3 +100,13 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [count(kind) for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(written(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
                         written(F.array_sort(F.concat("exact", "added"))).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents with the words that they share with benchmark items, in passages of ten or more."""
+    index = phrase_index.build_index(table(spark, source_dir, "documents"), f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}")
+    found = phrase_index.find_phrases(index, table(spark, source_dir, "benchmark"))
+    return found.withColumn("n_hit", phrase_index.covered_words(F.col("spans"))).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))

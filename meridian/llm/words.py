@@ -46,9 +46,9 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), bounds
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each word starts, its space flags, and how many words each row has."""
-    space = _SPACE[data]
+    space = apart[data]
     first = ~space
     first[1:] &= space[:-1]
     rows = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -57,10 +57,12 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, space, np.diff(np.searchsorted(starts, bounds))
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array, lower: bool = False,
+                 apart: np.ndarray = _SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, word hashes, words per row)`` for consecutive slices of rows.
 
-    ``lower`` maps A-Z to a-z first.  Slices hold about ``CHUNK_BYTES`` of text,
+    ``lower`` maps A-Z to a-z first.  ``apart`` flags the byte values between
+    words; it must not flag some bytes of a multi-byte character only.  Slices hold about ``CHUNK_BYTES`` of text,
     so the working arrays stay small; a longer row is a slice of its own.
     """
     data, bounds = text_buffers(texts)
@@ -70,7 +72,7 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np
         piece = data[bounds[row]:bounds[end]]
         if lower:
             piece = _LOWER[piece]
-        starts, space, counts = word_spans(piece, bounds[row:end + 1] - bounds[row])
+        starts, space, counts = word_spans(piece, bounds[row:end + 1] - bounds[row], apart)
         if len(starts):
             lengths = np.diff(starts, append=len(piece))
             place = np.arange(starts[0], len(piece)) - np.repeat(starts, lengths)
