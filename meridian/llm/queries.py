@@ -6,6 +6,7 @@ and its neighbours, and returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from meridian.llm import (
     sharding,
     substring_dedup,
     url_filter,
+    vector_codes,
 )
 from meridian.session import checkpoint_root
 
@@ -110,3 +112,10 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def vector_compression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vector's code of 16 bytes with its squared error, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(table(spark, source_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
