@@ -157,9 +157,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows of ``docs`` whose text no kept row repeats, with all their columns."""
-    keep = equal_text_groups(docs, bucket_bytes).select(F.col("keep_id").alias("_keep"), F.col("text_sha256").alias("_sha"))
+    keep = equal_text_groups(docs, bucket_bytes).select("keep_id", "text_sha256")
     digest = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "").cast("binary"), 256)
-    kept = docs.withColumn("_sha", digest).join(
-        keep.withColumnRenamed("_sha", "_keep_sha"),
-        F.col("doc_id").eqNullSafe(F.col("_keep")) & (F.col("_sha") == F.col("_keep_sha")))
-    return kept.dropDuplicates(["_keep", "_sha"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = docs.select(F.struct("*").alias("doc"), digest.alias("sha")) \
+        .join(keep, F.col("doc.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("sha") == F.col("text_sha256")))
+    return kept.dropDuplicates(["keep_id", "sha"]).select("doc.*")

@@ -140,23 +140,26 @@ def pack(pieces: DataFrame, capacity: int = 1024, partition_pieces: int = PARTIT
     rows = pieces.select(*names, F.monotonically_increasing_id().alias("_row")).checkpoint()
     full = rows.filter(F.col("length") == capacity).withColumn("sequence_id", -1 - F.col("_row")).withColumn("offset", F.lit(0).cast("long"))
     light = rows.filter(F.col("length") < capacity).select("_row", "length")
-    done, waiting, needed = [], light, None
+    done, waiting, before, needed = [], light, None, 0
     for turn in range(rounds):
         total = waiting.count()
         parts = -(-total // partition_pieces)
         if total == 0:
             break
-        last = turn == rounds - 1
 
         dealt = waiting.withColumn("part", F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(parts)))
         packed = dealt.groupBy("part").applyInPandas(
             _pack_partition(turn, capacity), "_row long, length long, sequence_id long, offset long, gap long").checkpoint()
-        open_bins = packed.filter("gap > 0").agg(F.countDistinct("sequence_id")).first()[0]
-        if last or parts == 1 or open_bins == 0 or (needed is not None and open_bins >= needed):
+        used, open_bins = packed.agg(F.countDistinct("sequence_id"), F.countDistinct(F.when(F.col("gap") > 0, F.col("sequence_id")))).first()
+        if before is not None and used >= needed:
+            done.append(before)
+            break
+        if turn == rounds - 1 or parts == 1 or open_bins == 0:
             done.append(packed)
             break
         done.append(packed.filter("gap = 0"))
-        waiting, needed = packed.filter("gap > 0").select("_row", "length"), open_bins
+        before, needed = packed.filter("gap > 0"), open_bins
+        waiting = before.select("_row", "length")
     placed = functools.reduce(DataFrame.unionByName, done).select("_row", "sequence_id", "offset") if done else None
     out = full if placed is None else full.unionByName(rows.join(placed, "_row"))
     return out.drop("_row")

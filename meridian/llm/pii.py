@@ -15,6 +15,7 @@ one match, however long the text.
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -180,10 +181,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``exact`` and ``added``: arrays of (start, kind_no, kind,
     end), sorted, in code points with the end exclusive.  ``added`` holds spans
     that the trees accept and that overlap no exact one.  Null text is empty, and
-    texts without personal data have empty arrays.
+    texts without personal data have empty arrays.  Repeated rows each have their spans.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    spark = docs.sparkSession
+    # Row numbers hold for one reading of the rows only, so the numbered rows are written once and read from there.
+    folder = f"{checkpoint_root(spark)}/numbered-texts-{uuid.uuid4().hex}"
+    docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
     matches = exact_spans(rows).checkpoint()
     span = F.struct("start", _kind_no(F.col("kind")).alias("kind_no"), "kind", "end")
     exact = matches.filter("valid").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("exact"))

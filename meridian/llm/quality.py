@@ -89,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, epochs: in
 
     rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id") \
         .select(F.col("label").cast("int").alias("label"), "text") \
-        .mapInArrow(_features, "label int, slots binary").coalesce(1).mapInArrow(fit, "w binary").collect()
+        .mapInArrow(_features, "label int, slots binary").repartition(1).mapInArrow(fit, "w binary").collect()
     return np.frombuffer(rows[0][0], "f4") if rows else np.zeros((1 << BITS) + 1, "f4")
 
 

@@ -21,6 +21,7 @@ from meridian.session import checkpoint_root
 SHARD_BYTES = 256 << 20
 MARGIN_BITS = 6
 CELLS_BROADCAST_LIMIT = 1 << 18
+ADDED = ("bytes", "shard", "shard_bytes", "shard_docs")
 
 
 def _prefix(cell: Column, cell_bits: int, depth: Column) -> Column:
@@ -32,12 +33,12 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """Each row of ``docs`` (``doc_id``, ``text`` and any other columns) with its shard.
 
     Adds ``bytes`` (UTF-8 length, 0 for null), ``shard`` (its bits; a dot separates
-    those of a further hash), ``shard_bytes`` and ``shard_docs``; ``docs`` must not
-    have columns of these names.  No shard exceeds ``limit`` bytes unless it is a
+    those of a further hash), ``shard_bytes`` and ``shard_docs``, in place of columns
+    of these names.  No shard exceeds ``limit`` bytes unless it is a
     single document.  Rows without an id share a hash and are split like a repeated id.
     """
     checkpoint_root(docs.sparkSession)
-    waiting = docs.select(F.struct("*").alias("doc"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
+    waiting = docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c.lower() not in ADDED]).alias("doc"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
                           F.lit("").alias("parent"), F.xxhash64("doc_id").alias("key"))
     done, turn = None, 0
     while True:
