@@ -12,8 +12,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.jobs.common import lake_for, source_table
-from meridian.plans.dims import customer_dim, date_dim, gold_date_dim, layer_snapshot, product_dim, restamp
+from meridian.jobs.common import lake_for, refreshed, source_state, source_table
+from meridian.plans.dims import customer_dim, layer_snapshot, product_dim, restamp
 from meridian.plans.orders import PROCESS_ID
 from meridian.sources.lake import Lake
 
@@ -25,10 +25,6 @@ MASTER_TABLES = {
     "product_categories": "product_category",
 }
 
-# Calendar range of the date dimension: every day of 2024 and 2025.
-CALENDAR_START = "2024-01-01"
-CALENDAR_END = "2025-12-31"
-
 
 def bronze_snapshot(spark: SparkSession, source_dir: str, source: str, lake_root: str | None = None,
                     process_id: str = PROCESS_ID, load_ts: datetime | None = None) -> DataFrame:
@@ -48,7 +44,9 @@ def silver_refresh(spark: SparkSession, source_dir: str, source: str, lake_root:
 
 
 def _silver(spark: SparkSession, source_dir: str, source: str, lake: Lake, lake_root: str | None) -> DataFrame:
-    return silver_refresh(spark, source_dir, source, lake_root)
+    """The stored silver table, refreshed if its source has changed."""
+    return refreshed(lake, "silver", MASTER_TABLES[source], source_state(spark, source_dir, source),
+                     lambda: silver_refresh(spark, source_dir, source, lake_root))
 
 
 def bronze_customers_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,15 +108,14 @@ def gold_product_dim(spark: SparkSession, source_dir: str, lake_root: str | None
                           "gold", "product_dim")
 
 
-def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END,
-             process_id: str = PROCESS_ID) -> DataFrame:
-    """The gold calendar for an inclusive day range (not stored)."""
-    return gold_date_dim(date_dim(spark, start, end, process_id), process_id)
+def stored_product_dim(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The stored product dimension, published again if one of its sources has changed."""
+    state = source_state(spark, source_dir, "products", "product_subcategories", "product_categories")
+    return refreshed(lake_for(spark, source_dir, lake_root), "gold", "product_dim", state,
+                     lambda: gold_product_dim(spark, source_dir, lake_root))
 
 
-def gold_calendar(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                  start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """Write the silver calendar and the gold date dimension; returns the gold table."""
-    lake = lake_for(spark, source_dir, lake_root)
-    silver = lake.overwrite(date_dim(spark, start, end), "silver", "dates")
-    return lake.overwrite(gold_date_dim(silver), "gold", "date_dim")
+def stored_customer_dim(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The stored customer dimension, published again if its source has changed."""
+    return refreshed(lake_for(spark, source_dir, lake_root), "gold", "customer_dim", source_state(spark, source_dir, "shop_customers"),
+                     lambda: gold_customer_dim(spark, source_dir, lake_root))

@@ -31,6 +31,12 @@ _USES = {
     "weekend_sales_share": "fact",
     "sales_by_category_month": "fact",
     "fact_clone_period": "fact",
+    "gold_date_dim": "orders",
+    "products_bought_together": "orders",
+    "customer_retention_by_cohort": "orders",
+    "sales_stream_lateness": "orders",
+    "sales_missing_dimensions": "fact",
+    "order_lake_full_load": "fact",
     "employees_typed": "staff",
     "employee_newest_role": "staff",
     "employee_details": "staff",

@@ -16,14 +16,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.jobs.common import lake_for, source_table
-from meridian.jobs.masters import calendar, product_dimension
+from meridian.jobs.common import is_current, keep_origin, lake_for, refreshed, source_state, source_table
+from meridian.jobs.masters import stored_product_dim
+from meridian.plans import dims
 from meridian.plans import orders as order_plan
 from meridian.plans import sales as sales_plan
 from meridian.sources.lake import Lake
 
 ORDER_FILES = "order_files"
-FACT_ORIGIN = "daily_sales_fact_origin"
+
+# Days that the calendar holds in any case.
+CALENDAR_START = "2024-01-01"
+CALENDAR_END = "2025-12-31"
 
 
 def landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,36 +87,67 @@ def daily_sales_fact(spark: SparkSession, source_dir: str, lake_root: str | None
         fact = lake.overwrite(sales_plan.sales_fact_from_items(items, width), "gold", "daily_sales_fact")
     finally:
         items.unpersist()
-    lake.overwrite(spark.createDataFrame([(origin,)], "origin string"), "gold", FACT_ORIGIN)
+    keep_origin(lake, "gold", "daily_sales_fact", origin)
     return fact
 
 
 def fact_origin(spark: SparkSession, source_dir: str, width: str = sales_plan.DEFAULT_WIDTH) -> str:
-    """What a fact is built from: its window width and the paths, sizes and times of the files behind it."""
-    parts = ["file_path", "file_size", "file_modification_time"]
-    files = source_table(spark, source_dir, ORDER_FILES).select(*[f"_metadata.{c}" for c in parts]).distinct()
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*parts))).first()
-    return f"{width}:{count}:{digest}"
+    """What a fact is built from: its window width and the state of the order files."""
+    return f"{width} {source_state(spark, source_dir, ORDER_FILES)}"
 
 
 def stored_fact(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """The stored sales fact, built first when there is none or the order files have changed since."""
     lake = lake_for(spark, source_dir, lake_root)
-    if lake.exists("gold", FACT_ORIGIN) and lake.read("gold", FACT_ORIGIN).first()[0] == fact_origin(spark, source_dir):
+    if is_current(lake, "gold", "daily_sales_fact", fact_origin(spark, source_dir)):
         return lake.read("gold", "daily_sales_fact")
     return daily_sales_fact(spark, source_dir, lake_root)
 
 
-def daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """True daily totals per customer, day and product from the silver rows."""
-    lake_for(spark, source_dir)
-    return sales_plan.daily_sales_from_items(fact_items(spark, source_dir))
+def stored_silver(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored silver headers and items, both written from one parse if the order files have changed since."""
+    lake = lake_for(spark, source_dir, lake_root)
+
+    def build() -> None:
+        orders = deduplicated_orders(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lake.overwrite(order_plan.silver_orders(orders), "silver", "orders")
+            lake.overwrite(order_plan.silver_order_items(orders), "silver", "order_items")
+        finally:
+            orders.unpersist()
+
+    items = refreshed(lake, "silver", "order_items", source_state(spark, source_dir, ORDER_FILES), build)
+    return lake.read("silver", "orders"), items
+
+
+def calendar_days(spark: SparkSession, orders: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """The silver calendar: every day from ``start`` to ``end``, and of the whole time that ``orders`` cover."""
+    first, last = orders.agg(F.min("date_id"), F.max("date_id")).first()
+    return dims.date_dim(spark, min(start, first or start), max(end, last or end))
+
+
+def gold_date_dim(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write the silver calendar and publish the gold one, which the reports join."""
+    lake = lake_for(spark, source_dir, lake_root)
+    orders, _ = stored_silver(spark, source_dir, lake_root)
+    return lake.overwrite(dims.gold_date_dim(lake.overwrite(calendar_days(spark, orders), "silver", "dates")), "gold", "date_dim")
+
+
+def stored_date_dim(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The stored calendar, published again if the order files have changed."""
+    return refreshed(lake_for(spark, source_dir, lake_root), "gold", "date_dim", source_state(spark, source_dir, ORDER_FILES),
+                     lambda: gold_date_dim(spark, source_dir, lake_root))
+
+
+def daily_sales_totals(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """True daily totals per customer, day and product from the stored silver tables."""
+    return sales_plan.daily_sales(*stored_silver(spark, source_dir, lake_root))
 
 
 def sales_reconciliation(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Daily totals of the order items beside the stored fact, per day."""
     fact = stored_fact(spark, source_dir, lake_root)
-    return sales_plan.reconcile_sales(daily_sales_totals(spark, source_dir), fact)
+    return sales_plan.reconcile_sales(daily_sales_totals(spark, source_dir, lake_root), fact)
 
 
 def global_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,14 +159,36 @@ def top_customers_by_sales(spark: SparkSession, source_dir: str, n: int = 10) ->
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    lake = lake_for(spark, source_dir, lake_root)
+    """Sales per month and category, from the stored fact, products and calendar."""
     return sales_plan.sales_by_category_month(
-        stored_fact(spark, source_dir, lake_root), product_dimension(spark, source_dir, lake, lake_root), calendar(spark)
-    )
+        stored_fact(spark, source_dir, lake_root), stored_product_dim(spark, source_dir, lake_root),
+        stored_date_dim(spark, source_dir, lake_root))
 
 
 def weekend_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_plan.weekend_sales_share(stored_fact(spark, source_dir), calendar(spark))
+    return sales_plan.weekend_sales_share(stored_fact(spark, source_dir), stored_date_dim(spark, source_dir))
+
+
+# -- late sales -----------------------------------------------------------------
+
+def repair_late_sales(spark: SparkSession, source_dir: str, streamed: DataFrame, lateness: str = "2 minutes",
+                      lake_root: str | None = None) -> DataFrame:
+    """Add the orders that came too late for a streamed fact; returns the fact rows that hold one.
+
+    An order is late if its first file came more than ``lateness`` after its
+    order time.  The repaired fact is stored as ``gold.daily_sales_fact_repaired``
+    and the rows returned, with their values before and after, beside it.
+    """
+    lake = lake_for(spark, source_dir, lake_root)
+    late = F.col("arrived") > F.col("order_timestamp") + F.expr(f"INTERVAL {lateness}")
+    items = fact_items(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        affected = lake.overwrite(sales_plan.rows_with_late_orders(items, late), "gold", "late_sales_rows")
+    finally:
+        items.unpersist()
+    corrections = lake.overwrite(sales_plan.late_corrections(streamed, affected), "gold", "late_sales_corrections")
+    lake.overwrite(sales_plan.repaired_fact(streamed, affected), "gold", "daily_sales_fact_repaired")
+    return corrections
 
 
 # -- maintenance statements -----------------------------------------------------
@@ -195,5 +252,5 @@ def fact_rows_for_maintenance(spark: SparkSession, source_dir: str) -> DataFrame
 
 def daily_sales_fact_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """The items that the sales fact leaves out, as written beside it."""
-    daily_sales_fact(spark, source_dir, lake_root)
+    stored_fact(spark, source_dir, lake_root)
     return lake_for(spark, source_dir, lake_root).read("gold", "daily_sales_fact_rejects")

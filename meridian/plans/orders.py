@@ -100,6 +100,9 @@ def parse_orders(files: DataFrame, payload: str = "order_json") -> DataFrame:
 def distinct_orders(parsed: DataFrame) -> DataFrame:
     """One document per ``order_id``; redeliveries and repeated listings count once.
 
+    ``arrived`` is when the first of an order's documents came.  Orders without
+    an id cannot be told to be redeliveries, so each of their files counts.
+
     Among copies, a document with items wins, then the earliest arrival, then
     the smallest path, so every derived table picks the same copy.  Malformed
     files carry no order: they rank last and are dropped after the
@@ -110,10 +113,11 @@ def distinct_orders(parsed: DataFrame) -> DataFrame:
         F.col("malformed"), (~F.col("has_items")).alias("no_items"), F.col("modificationTime"), F.col("path")
     )
     return (
-        parsed.groupBy(F.col("doc.order_id").alias("order_id"))
-        .agg(F.min_by(F.struct("path", "modificationTime", "malformed", "has_items", "doc"), rank).alias("pick"))
+        parsed.groupBy(F.col("doc.order_id").alias("order_id"), F.when(F.col("doc.order_id").isNull(), F.col("path")).alias("unnamed"))
+        .agg(F.min_by(F.struct("path", "modificationTime", "malformed", "has_items", "doc"), rank).alias("pick"),
+             F.min("modificationTime").alias("arrived"))
         .filter(~F.col("pick.malformed"))
-        .select("order_id", "pick.path", "pick.modificationTime", "pick.has_items", "pick.doc")
+        .select("order_id", "pick.path", "pick.modificationTime", "pick.has_items", "pick.doc", "arrived")
     )
 
 
@@ -131,14 +135,15 @@ def order_headers(orders: DataFrame) -> DataFrame:
 def order_item_rows(orders: DataFrame) -> DataFrame:
     """One row per element of each order's ``products`` list, in list order.
 
-    Keeps ``customer_id`` so the sales fact can be built without joining the
-    headers back.
+    Keeps ``customer_id``, so the sales fact can be built without joining the
+    headers back, and ``arrived``, so late orders can be told.
     """
     ts = parse_event_time(F.col("doc.order_timestamp"))
     exploded = orders.filter("has_items").select(
         "order_id",
         F.col("doc.customer_id").alias("customer_id"),
         ts.alias("order_timestamp"),
+        "arrived",
         F.posexplode("doc.products").alias("item_position", "item"),
     )
     return exploded.select(
@@ -151,6 +156,7 @@ def order_item_rows(orders: DataFrame) -> DataFrame:
         line_total(F.col("item.quantity"), F.col("item.unit_price")).alias("line_total"),
         "order_timestamp",
         "customer_id",
+        "arrived",
     )
 
 

@@ -83,13 +83,36 @@ def fact_rejects(items: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def sales_fact(orders: DataFrame, items: DataFrame, width: str = DEFAULT_WIDTH, process_id: str = PROCESS_ID,
-               load_ts: datetime | None = None) -> DataFrame:
+def sales_fact(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The fact from the silver header and item tables, joined on ``order_id``."""
-    joined = items.drop("customer_id", "order_timestamp").join(
-        orders.select("order_id", "customer_id", "order_timestamp"), "order_id", "inner"
-    )
-    return sales_fact_from_items(joined, width, process_id, load_ts)
+    return sales_fact_from_items(items.join(orders.select("order_id", "customer_id"), "order_id"))
+
+
+def rows_with_late_orders(items: DataFrame, late: Column) -> DataFrame:
+    """The fact rows that hold an item of a late order, built from all their items, with ``late_orders``.
+
+    Only the keys of late orders are looked at: they are few, and the items
+    meet them before anything is summed.
+    """
+    keys = ["customer_id", "product_id", "window_start"]
+    keyed = items.filter(_fact_key_ok()).withColumn("window_start", F.window("order_timestamp", DEFAULT_WIDTH)["start"])
+    touched = keyed.filter(late).groupBy(*keys).agg(F.count_distinct("order_id").alias("late_orders"))
+    fact = sales_fact_from_items(keyed.join(touched, keys, "left_semi").drop("window_start"))
+    return fact.join(touched, keys)
+
+
+def late_corrections(fact: DataFrame, affected: DataFrame) -> DataFrame:
+    """Values of the affected rows in ``fact`` (null if it lacks the row) beside the right ones."""
+    old = fact.select("surrogate_key", F.col("items_sold").alias("old_items"), F.col("sales_amount").alias("old_amount"))
+    return affected.join(old, "surrogate_key", "left").select(
+        "surrogate_key", "customer_id", "product_id", "window_start", "old_items", "old_amount",
+        F.col("items_sold").alias("new_items"), F.col("sales_amount").alias("new_amount"), "late_orders")
+
+
+def repaired_fact(fact: DataFrame, affected: DataFrame) -> DataFrame:
+    """``fact`` with the affected rows replaced or added; repairing once more changes nothing."""
+    kept = fact.join(affected.select("surrogate_key"), "surrogate_key", "left_anti")
+    return kept.select(*FACT_COLUMNS).unionByName(affected.select(*FACT_COLUMNS))
 
 
 def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -103,15 +126,6 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_from_items(items: DataFrame) -> DataFrame:
-    """:func:`daily_sales` from item rows that already carry customer and timestamp."""
-    rows = items.withColumn("date_id", F.date_format("order_timestamp", "yyyy-MM-dd"))
-    return rows.groupBy("customer_id", "date_id", "product_id").agg(
-        F.sum(read_decimal("quantity", QUANTITY_TYPE)).cast(ITEMS_TOTAL_TYPE).alias("total_quantity"),
-        F.sum("line_total").cast(AMOUNT_TYPE).alias("total_price"),
-    )
-
-
 def reconcile_sales(daily_totals: DataFrame, fact: DataFrame) -> DataFrame:
     """Silver totals beside the gold fact per day, with silver-minus-fact differences.
 

@@ -37,12 +37,7 @@ def _order_scans(df) -> int:
     return sum("FileScan parquet" in line and "order_files" in line for line in final.split("\n"))
 
 
-def test_reconciliation_parses_the_order_files_once(spark):
-    alone = _order_scans(sales.daily_sales_totals(spark, data_dir()))
-    assert 0 < _order_scans(sales.sales_reconciliation(spark, data_dir())) <= alone
-
-
-@pytest.mark.parametrize("report", [sales.global_sales_totals, sales.top_customers_by_sales,
-                                    sales.sales_by_category_month, sales.weekend_sales_share])
-def test_reports_read_the_stored_fact(spark, report):
+@pytest.mark.parametrize("report", [sales.global_sales_totals, sales.top_customers_by_sales, sales.sales_by_category_month,
+                                    sales.weekend_sales_share, sales.daily_sales_totals, sales.sales_reconciliation])
+def test_reports_read_stored_tables(spark, report):
     assert _order_scans(report(spark, data_dir())) == 0
