@@ -74,12 +74,13 @@ def order_json_incremental_load(spark: SparkSession, source_dir: str, lake_root:
     return lake.read("bronze", "orders_nested")
 
 
-def silver_orders_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def silver_orders_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None, delay: str = "1 day") -> DataFrame:
     """Streaming silver load: landed files are parsed and deduplicated once into
     ``silver.order_documents``, which feeds ``silver.orders_stream`` and
-    ``silver.order_items_stream``; rejects go to ``silver.order_rejects_stream``."""
+    ``silver.order_items_stream``; rejects go to ``silver.order_rejects_stream``.
+    ``delay`` is how long an order is remembered, in order time."""
     lake, landed = _landed_stream(spark, source_dir, lake_root)
-    flows.run_until_done(flows.land_documents(landed, lake))
+    flows.run_until_done(flows.append_to_table(flows.distinct_documents(landed, delay), lake, "silver", "order_documents"))
     documents = flows.stream_table(lake, "silver", "order_documents")
     for query in [
         flows.append_to_table(order_plan.silver_orders(documents), lake, "silver", "orders_stream"),
@@ -101,8 +102,8 @@ def daily_sales_fact_stream(spark: SparkSession, source_dir: str, lateness: str
     orders = flows.stream_table(lake, "silver", "orders_stream")
     items = flows.stream_table(lake, "silver", "order_items_stream")
     fact = flows.streaming_sales_fact(orders, items, lateness)
-    progress = flows.run_until_done(flows.append_to_table(fact, lake, "gold", "daily_sales_fact_stream"))
-    late = spark.createDataFrame([(len(progress), flows.dropped_as_late(progress))],
+    counts = flows.run_counting_late_rows(spark, lambda: flows.append_to_table(fact, lake, "gold", "daily_sales_fact_stream"))
+    late = spark.createDataFrame([counts],
                                  "batches int, rows_dropped_as_late long").withColumn("run_ts", F.current_timestamp())
     late.write.mode("append").parquet(lake.path("gold", "daily_sales_fact_stream_late"))
     return lake.read("gold", "daily_sales_fact_stream")

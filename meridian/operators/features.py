@@ -168,29 +168,28 @@ def split_random(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42
 
 
 def split_stratified(df: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42,
-                     buckets: int = 64, column: str = "split") -> DataFrame:
+                     bucket_rows: int = 10_000, column: str = "split") -> DataFrame:
     """'train' or 'test' so that each class's test count is round(test_size × class count).
 
-    Rows are ranked by a hash of seed and key within their class.  The rank is
-    computed without funnelling a class through one task: rows are spread
-    over ``buckets`` hash buckets per class, ranked inside each bucket, and
-    offset by the sizes of the class's earlier buckets.  That table of
-    counts has classes × ``buckets`` rows whatever the data size, so it is
-    broadcast.
+    The test rows of a class are those with the smallest hashes of seed and key.
+    Where they end is found by counting rows in buckets of the hash's range: only
+    the one bucket that holds a class's limit is ranked row by row, and it has
+    about ``bucket_rows`` rows at most, however large the class.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    keyed = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
-    sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    per_class = Window.partitionBy(label)
-    offsets = sizes.select(
-        label, "_b",
-        (F.sum("_bn").over(per_class.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-        F.sum("_bn").over(per_class).alias("_cn"),
-    ).fillna(0, subset=["_off"])
-    ranked = keyed.join(F.broadcast(offsets), [label, "_b"], "inner").withColumn(
-        "_r", F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key)) + F.col("_off")
-    )
-    n_test = F.floor(F.col("_cn") * F.lit(test_size) + F.lit(0.5))
-    return ranked.withColumn(
-        column, F.when(F.col("_r") <= n_test, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_b", "_off", "_cn", "_r")
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key).cast("string")), 1)
+    buckets = -(-df.count() // bucket_rows)
+    keyed = df.select(F.struct("*").alias("row"), F.col(label).alias("class"), order.alias("order")) \
+        .withColumn("bucket", F.floor(F.col("order") / float(1 << 63) * buckets))
+    sizes = keyed.groupBy("class", "bucket").count()
+    upto = F.sum("count").over(Window.partitionBy("class").orderBy("bucket"))
+    total = F.sum("count").over(Window.partitionBy("class"))
+    cuts = sizes.select("class", "bucket", "count", upto.alias("upto"), F.floor(total * test_size + 0.5).alias("wanted")) \
+        .filter((F.col("upto") >= F.col("wanted")) & (F.col("upto") - F.col("count") < F.col("wanted"))) \
+        .select(F.col("class").alias("of"), F.col("bucket").alias("cut"), (F.col("wanted") - F.col("upto") + F.col("count")).alias("left"))
+    placed = keyed.join(cuts, F.col("class").eqNullSafe(F.col("of")), "left")
+    at_cut = F.coalesce(F.col("bucket") == F.col("cut"), F.lit(False))
+    nth = F.row_number().over(Window.partitionBy("class").orderBy("order", f"row.`{key}`"))
+    ranked = placed.filter(at_cut).withColumn("test", nth <= F.col("left"))
+    others = placed.filter(~at_cut).withColumn("test", F.coalesce(F.col("bucket") < F.col("cut"), F.lit(False)))
+    kept = [F.col(f"row.`{c}`") for c in df.columns if c != column]
+    return ranked.unionByName(others).select(*kept, F.when(F.col("test"), "test").otherwise("train").alias(column))

@@ -3,28 +3,30 @@ silver load, the streaming sales fact and streaming churn scoring.
 
 Every flow appends to a Parquet table through a file sink with its own
 checkpoint, so a stop and restart neither loses nor repeats rows, and the
-sink's commit log hides files of unfinished batches from readers.  Files and
-orders are deduplicated against the table they land in, so late arrivals are
-never lost.  The stream-stream join carries an equal-time condition, so both
-sides' state is evicted once the watermark passes.
+sink's commit log hides files of unfinished batches from readers.  Files are
+deduplicated against the table they land in, so late arrivals are never lost;
+orders by keyed state that a watermark bounds.  The stream-stream join carries
+an equal-time condition, so both sides' state is evicted once the watermark
+passes.
 """
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
-from meridian.functions.scalars import day_key, surrogate_key
+from meridian.functions.scalars import day_key, parse_event_time, surrogate_key
 from meridian.operators.relational import stamp_audit
 from meridian.plans import orders as order_plan
 from meridian.plans import sales as sales_plan
 from meridian.sources.lake import Lake
-from meridian.streaming.schemas import BINARY_FILE_SCHEMA
 
 PROCESS_ID = order_plan.PROCESS_ID
 FILE_COLUMNS = ["path", "modificationTime", "length", "order_json"]
@@ -32,15 +34,6 @@ FILE_COLUMNS = ["path", "modificationTime", "length", "order_json"]
 
 # -- sources -----------------------------------------------------------------------
 
-def stream_landing_dir(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
-    """New files of a landing folder as they appear: path, time, length and bytes as ``order_json``."""
-    return (
-        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true").load(landing_dir)
-        .withColumnRenamed("content", "order_json")
-    )
-
-
 def stream_parquet_table(spark: SparkSession, folder: str, file_glob: str | None = None,
                          schema: StructType | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Rows of a Parquet table as a stream; new files appended to it arrive as new batches.
@@ -129,13 +122,21 @@ def land_files(files: DataFrame, lake: Lake, layer: str = "bronze", name: str =
 
 # -- silver ----------------------------------------------------------------------------
 
-def land_documents(bronze: DataFrame, lake: Lake, layer: str = "silver", name: str = "order_documents") -> StreamingQuery:
-    """Parse landed files once and keep one document with items per order id, as the batch load does."""
-    def shape(batch: DataFrame) -> DataFrame:
-        parsed = order_plan.parse_orders(batch).filter(F.col("has_items"))
-        return order_plan.distinct_orders(parsed)
+def distinct_documents(bronze: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Landed files parsed, with one document with items per order id.
 
-    return append_new_keys(bronze, lake, layer, name, "order_id", shape)
+    An order is remembered until the latest order time seen is ``delay`` past
+    its own, so the state does not grow with the table; orders that come later
+    than that are dropped.  One without a readable time goes by its arrival, and
+    one without an id is no redelivery of another.
+    """
+    parsed = order_plan.parse_orders(bronze).filter("has_items")
+    order_id = F.col("doc.order_id")
+    timed = parsed.select(
+        order_id.alias("order_id"), "path", "modificationTime", "has_items", "doc", F.col("modificationTime").alias("arrived"),
+        F.when(order_id.isNull(), F.col("path")).alias("unnamed"),
+        F.coalesce(parse_event_time(F.col("doc.order_timestamp")), F.col("modificationTime")).alias("event_time"))
+    return timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["order_id", "unnamed"]).drop("unnamed", "event_time")
 
 
 def rejects_stream(bronze: DataFrame) -> DataFrame:
@@ -179,10 +180,45 @@ def streaming_sales_fact(orders: DataFrame, items: DataFrame, lateness: str = "2
     return stamp_audit(fact, "gold", PROCESS_ID).select(*sales_plan.FACT_COLUMNS)
 
 
-def dropped_as_late(progress: list[dict]) -> int:
-    """Rows that stateful operators dropped as later than the watermark, over all batches."""
-    total = 0
-    for p in progress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as later than the watermark, over all batches of a query.
+
+    Every progress report is counted as it comes; a query itself keeps only the latest.
+    """
+
+    def __init__(self) -> None:
+        self.batches: Counter[str] = Counter()
+        self.dropped: Counter[str] = Counter()
+        self.ended: defaultdict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        self.batches[run] += 1
+        self.dropped[run] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+def run_counting_late_rows(spark: SparkSession, start: Callable[[], StreamingQuery], patience: float = 60) -> tuple[int, int]:
+    """Run a query to its end; returns its batches and the rows dropped as late.
+
+    Reports come with a delay, so the last one is waited for, up to ``patience`` seconds.
+    """
+    listener = LateRows()
+    spark.streams.addListener(listener)
+    try:
+        query = start()
+        run = str(query.runId)
+        run_until_done(query)
+        if not listener.ended[run].wait(patience):
+            raise TimeoutError(f"no final report of stream {run}")
+    finally:
+        spark.streams.removeListener(listener)
+    return listener.batches[run], listener.dropped[run]

@@ -4,6 +4,7 @@ arrived since the last one, and the checkpoint remembers what was loaded."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meridian.sources.lake import Lake
@@ -16,7 +17,7 @@ def load_json_incremental(spark: SparkSession, landing_dir: str, lake: Lake, lay
     """Load new JSON files (one document per file, possibly over many lines) into a declared table.
 
     Documents that do not parse are kept out of the table; their raw text
-    lands in ``<name>_rejects``.
+    lands in ``<name>_rejects``, beside the fields that could still be read.
     """
     lake.create_if_absent(layer, name, schema)
     corrupt = "_corrupt_record"
@@ -24,18 +25,10 @@ def load_json_incremental(spark: SparkSession, landing_dir: str, lake: Lake, lay
     raw = (spark.readStream.schema(read_schema).option("multiLine", multi_line)
            .option("columnNameOfCorruptRecord", corrupt).json(landing_dir))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.filter(f"{corrupt} IS NULL").drop(corrupt).write.mode("append").parquet(lake.path(layer, name))
-            batch.filter(f"{corrupt} IS NOT NULL").select(corrupt).write.mode("append") \
-                .parquet(lake.path(layer, f"{name}_rejects"))
-        finally:
-            batch.unpersist()
-
-    query = (raw.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", lake.stream_checkpoint(layer, name)).trigger(availableNow=True).start())
-    run_until_done(query)
+    # Each table has a file sink of its own, whose log makes a repeated batch harmless.
+    rejects = raw.filter(F.col(corrupt).isNotNull())
+    run_until_done(append_to_table(raw.filter(F.col(corrupt).isNull()).drop(corrupt), lake, layer, name))
+    run_until_done(append_to_table(rejects, lake, layer, f"{name}_rejects"))
     return lake.read(layer, name)
 
 

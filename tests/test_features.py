@@ -28,8 +28,18 @@ def test_stratified_split_keeps_class_shares(spark):
 def test_stratified_split_ignores_partitioning(spark):
     df = spark.range(0, 5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).alias("y"))
     a = split_stratified(df.repartition(7), "k", "y").orderBy("k").collect()
-    b = split_stratified(df.repartition(2), "k", "y", buckets=64).orderBy("k").collect()
-    assert a == b
+    b = split_stratified(df.repartition(2), "k", "y").orderBy("k").collect()
+    c = split_stratified(df.repartition(3), "k", "y", bucket_rows=100).orderBy("k").collect()
+    assert a == b == c
+
+
+def test_stratified_split_sizes_are_exact_for_classes_of_any_size(spark):
+    sizes = {None: 7, 0: 1, 1: 2, 2: 3000, 3: 33}
+    rows = [(f"{y}-{k}", y, "x", 1) for y, n in sizes.items() for k in range(n)]
+    split = split_stratified(spark.createDataFrame(rows, "k string, y int, class string, bucket int"), "k", "y", bucket_rows=50)
+    assert split.columns == ["k", "y", "class", "bucket", "split"] and split.count() == len(rows)
+    found = {r.y: r.n for r in split.filter("split = 'test'").groupBy("y").agg(F.count("*").alias("n")).collect()}
+    assert found == {y: int(0.2 * n + 0.5) for y, n in sizes.items() if int(0.2 * n + 0.5)}
 
 
 def test_random_split_share_and_repeatability(spark):

@@ -106,3 +106,61 @@ def test_removed_table_is_rebuilt_not_resumed(spark, lake_root):
     lake = Lake.for_source(spark, src, root)
     shutil.rmtree(lake.path("bronze", "order_listings"))  # the test removes the table folder it made
     assert streams.bronze_order_files_ingest(spark, src, root).count() == first
+
+
+def made_up_file(k: int, order_id: str | None, time: str | None, minute: int, day: int = 1):
+    from datetime import datetime
+    named = "null" if order_id is None else f'"{order_id}"'
+    text = f'{{"order_id": {named}, "customer_id": "7", "order_timestamp": "{time}", "products": [{{"product_id": "1", "quantity": "1", "unit_price": "2"}}]}}'
+    return f"p{k}", datetime(2024, 3, day, 10, minute), len(text), bytearray(text.encode())
+
+
+def file_stream(spark, folder, batches):
+    """Each batch is a file of its own, read one at a time."""
+    from meridian.streaming.schemas import BINARY_FILE_SCHEMA
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, BINARY_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"{k:03d}"))
+    return (spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(folder).withColumnRenamed("content", "order_json"))
+
+
+def test_documents_are_deduplicated_over_batches_with_bounded_state(spark, lake_root):
+    from meridian.sources.lake import Lake
+    from meridian.streaming import flows
+
+    folder = tempfile.mkdtemp(prefix="meridian-redelivered-", dir="/tmp")
+    batches = [
+        [made_up_file(0, "a", "2024-03-01 10:00:00", 0), made_up_file(1, "b", "2024-03-01 10:01:00", 1), made_up_file(2, None, "2024-03-01 10:01:00", 1)],
+        [made_up_file(3, "a", "2024-03-01 10:00:00", 9), made_up_file(4, None, "2024-03-01 10:01:00", 9), made_up_file(5, "c", "soon", 9)],
+        [made_up_file(6, "c", "soon", 20), made_up_file(7, "d", "2024-03-09 10:00:00", 30, day=9)],
+        [made_up_file(8, "e", "2024-03-09 11:00:00", 40, day=9)],
+        [made_up_file(9, "b", "2024-03-01 10:01:00", 50, day=9), made_up_file(10, "f", "2024-03-08 20:00:00", 50, day=9)],
+    ]
+    lake = Lake(spark, os.path.join(lake_root, "redelivered"))
+    stream = flows.distinct_documents(file_stream(spark, folder, batches), "1 day")
+    progress = flows.run_until_done(flows.append_to_table(stream, lake, "silver", "order_documents"))
+    found = lake.read("silver", "order_documents").collect()
+    assert sorted((r.order_id or "", r.path) for r in found if r.order_id is None or r.order_id != "c") == \
+        [("", "p2"), ("", "p4"), ("a", "p0"), ("b", "p1"), ("d", "p7"), ("e", "p8"), ("f", "p10")]
+    assert [r.path for r in found if r.order_id == "c"] == ["p5"]
+    # The orders of the first week are forgotten by the end.
+    assert progress[-1]["stateOperators"][0]["numRowsTotal"] <= 3
+
+
+def test_late_rows_of_all_batches_are_counted(spark, lake_root):
+    from meridian.plans import orders as order_plan
+    from meridian.sources.lake import Lake
+    from meridian.streaming import flows
+
+    folder = tempfile.mkdtemp(prefix="meridian-late-", dir="/tmp")
+    batches = [[made_up_file(k, f"o{k}", "2024-03-05 10:00:00" if k < 2 else "2024-03-01 10:00:00", k, day=5)] for k in range(7)]
+    lake = Lake(spark, os.path.join(lake_root, "late"))
+    stream = order_plan.parse_orders(file_stream(spark, folder, batches)).select(
+        F.col("doc.order_id").alias("order_id"), F.to_timestamp("doc.order_timestamp").alias("at"))
+    counted = stream.withWatermark("at", "1 hour").groupBy("order_id", F.window("at", "5 minutes")).count()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        seen, dropped = flows.run_counting_late_rows(spark, lambda: flows.append_to_table(counted, lake, "gold", "late_counts"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert seen >= 7 and dropped == 5
