@@ -14,6 +14,8 @@ dense group of vectors produces output in proportion to its size.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -158,11 +160,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     directly), ``component_id`` (smallest id reachable) and ``kept``.  Vectors
     that are null, empty, zero or hold null or non-finite values link with
     nothing, and vectors of different lengths never link.  Of repeated ids each
-    row counts as a vector; a row without an id is left out.
+    row counts as a vector; a row without an id links with nothing and is kept.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    units = vectors.filter("vec_id is not null").select("vec_id", "embedding").mapInArrow(_units, "vec_id long, unit binary").checkpoint()
+    named = F.when(F.col("vec_id").isNotNull(), F.col("embedding"))
+    units = vectors.select("vec_id", named.alias("embedding")).mapInArrow(_units, "vec_id long, unit binary").checkpoint()
     # Equal vectors take part once, with their number.
     distinct = units.filter("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     axes = principal_axes(distinct)
@@ -174,12 +177,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         .mapInArrow(_intervals, "vec_id long, copies long, unit binary, cell array<int>, nth long") \
         .withColumn("interval", F.spark_partition_id().cast("long") * (1 << 20) + F.col("nth")).checkpoint()
 
-    # Intervals meet if their cells on the first axis are the same or neighbours (and their vectors equally long).
-    spans = placed.groupBy("interval", F.col("cell")[0].alias("size")).agg(F.min(F.col("cell")[1]).alias("lo"), F.max(F.col("cell")[1]).alias("hi"))
-    near = spans.withColumn("at", F.explode(F.sequence("lo", "hi")))
-    reach = spans.select("size", F.col("interval").alias("high"), F.explode(F.sequence(F.col("lo") - 1, F.col("hi") + 1)).alias("at"))
-    tiles = near.withColumnRenamed("interval", "low").join(reach, ["size", "at"]) \
-        .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct()
+    # Intervals meet if their cells are the same or neighbours on every axis (and their vectors equally long).
+    every = range(1, 1 + AXES)
+    spans = placed.groupBy("interval", F.col("cell")[0].alias("size")).agg(
+        *(F.min(F.get("cell", F.lit(k))).alias(f"lo{k}") for k in every), *(F.max(F.get("cell", F.lit(k))).alias(f"hi{k}") for k in every))
+    near = spans.withColumn("at", F.explode(F.sequence("lo1", "hi1")))
+    reach = spans.select("size", F.col("interval").alias("other"), *(F.col(f"{e}{k}").alias(f"{e}{k}_other") for k in every for e in ("lo", "hi"))) \
+        .withColumn("at", F.explode(F.sequence(F.col("lo1_other") - 1, F.col("hi1_other") + 1)))
+    apart = functools.reduce(operator.or_, [
+        (F.col(f"lo{k}") > F.col(f"hi{k}_other") + 1) | (F.col(f"lo{k}_other") > F.col(f"hi{k}") + 1) for k in every])
+    tiles = near.join(reach, ["size", "at"]).filter(~F.coalesce(apart, F.lit(False))) \
+        .select(F.least("interval", "other").alias("low"), F.greatest("interval", "other").alias("high")).distinct()
     sides = tiles.withColumn("interval", F.explode(F.array_distinct(F.array("low", "high"))))
     found = sides.join(placed.select("interval", "nth", "vec_id", "copies", "unit"), "interval") \
         .groupBy("low", "high").applyInPandas(_join_tile(threshold, axes), "a long, b long, n long").checkpoint()
@@ -190,4 +198,4 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         .select("unit", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id"))
     return units.join(groups, "unit", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")) \
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
