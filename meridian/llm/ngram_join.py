@@ -146,8 +146,8 @@ def _near_sketches(percent: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             keep = []
-            for x, y, total in zip(batch.column("xa").to_pylist(), batch.column("xb").to_pylist(), batch.column("total").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y, total in zip(batch.column("xa"), batch.column("xb"), batch.column("total").to_pylist()):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 words = min(len(x), len(y))
                 keep.append(_allowed(percent, int(np.bitwise_count(_fold(x, words) ^ _fold(y, words)).sum()), total))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -158,8 +158,8 @@ def _similar_sets(percent: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("sa").to_pylist(), batch.column("sb").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch.column("sa"), batch.column("sb")):  # read where they lie: a batch may hold many long sets
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
