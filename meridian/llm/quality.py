@@ -9,6 +9,7 @@ product, computed for all texts of a batch at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,14 +52,18 @@ def ftrl(examples: list[tuple[np.ndarray, int]], epochs: int, alpha: float = 0.5
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     weight = lambda zi, ni: np.where(
         np.abs(zi) <= l1, 0.0, -(zi - np.sign(zi) * l1) / ((beta + np.sqrt(ni)) / alpha + l2))
-    sparse = []
-    for slots, label in examples:
+    # All examples share two arrays, which leave no holes in the worker's memory when they are dropped.
+    room = np.cumsum([0, *(len(slots) + 1 for slots, _ in examples)])
+    slot, value, used = np.empty(room[-1], np.int32), np.empty(room[-1], np.float32), []
+    for (slots, _), start in zip(examples, room):
         at, times = np.unique(slots, return_counts=True)
-        sparse.append((np.append(at, 1 << BITS), np.append(SCALE * times / max(len(slots), 1), 1.0), label))
+        used.append(slice(start, start + len(at) + 1))
+        slot[used[-1]] = np.append(at, 1 << BITS)
+        value[used[-1]] = np.append(SCALE * times / max(len(slots), 1), 1.0)
     order = np.random.default_rng(seed)
     for _ in range(epochs):
-        for k in order.permutation(len(sparse)):
-            at, x, label = sparse[k]
+        for k in order.permutation(len(examples)):
+            at, x, label = slot[used[k]], value[used[k]].astype(np.float64), examples[k][1]
             zi, ni = z[at], n[at]
             w = weight(zi, ni)
             g = (1.0 / (1.0 + np.exp(-np.clip(w @ x, -35, 35))) - label) * x
@@ -82,9 +87,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, epochs: in
         labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < limit)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [(np.frombuffer(s, np.uint32), y) for b in batches for s, y in
-                    zip(b.column("slots").to_pylist(), b.column("label").to_pylist())]
-        examples.sort(key=lambda e: (e[1], e[0].tobytes()))  # the same order whatever the partitioning
+        examples = [(np.frombuffer(s.as_buffer(), np.uint32), y) for b in batches for s, y in
+                    zip(b.column("slots"), b.column("label").to_pylist())]
+        examples.sort(key=lambda e: (e[1], len(e[0]), hashlib.sha256(e[0]).digest()))  # the same order whatever the partitioning
         yield pa.RecordBatch.from_arrays([pa.array([ftrl(examples, epochs).astype("f4").tobytes()])], names=["w"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id") \
