@@ -48,14 +48,6 @@ def churn_features(spark: SparkSession, source_dir: str, as_of: date | str | Non
     return write_feature_table(lake, features, FEATURE_TABLE, [plan.KEY], DESCRIPTION, label=plan.LABEL)
 
 
-def stored_churn_features(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """The stored churn feature table, built first when absent."""
-    lake = lake_for(spark, source_dir, lake_root)
-    if not lake.exists("features", FEATURE_TABLE):
-        churn_features(spark, source_dir, lake_root=lake_root)
-    return lake.read("features", FEATURE_TABLE)
-
-
 def churn_training_set(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Every holder's label with its features looked up by key; the key excluded."""
     features = churn_features(spark, source_dir, lake_root=lake_root)

@@ -19,13 +19,6 @@ def loan_features(spark: SparkSession, source_dir: str, lake_root: str | None =
     return write_feature_table(lake, features, FEATURE_TABLE, [plan.KEY], DESCRIPTION, label=plan.LABEL)
 
 
-def stored_loan_features(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    lake = lake_for(spark, source_dir, lake_root)
-    if not lake.exists("features", FEATURE_TABLE):
-        loan_features(spark, source_dir, lake_root)
-    return lake.read("features", FEATURE_TABLE)
-
-
 def loan_default_rate_by_employment(spark: SparkSession, source_dir: str) -> DataFrame:
     lake_for(spark, source_dir)
     return plan.default_rate_by_employment(source_table(spark, source_dir, "loan_applications"))
