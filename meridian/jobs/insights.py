@@ -27,6 +27,11 @@ def customer_retention_by_cohort(spark: SparkSession, source_dir: str, lake_root
     return insights.customer_retention_by_cohort(*sales.stored_silver(spark, source_dir, lake_root))
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Customers scored by recency, frequency and amount of their orders."""
+    return insights.customer_rfm_scores(*sales.stored_silver(spark, source_dir, lake_root))
+
+
 def sales_missing_dimensions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Customers and products that sell but have no dimension row, with the sales that reports lose."""
     return insights.sales_missing_dimensions(

@@ -25,7 +25,7 @@ from meridian.jobs import housing as housing_jobs
 from meridian.jobs import loans as loan_jobs
 from meridian.jobs.common import lake_for, source_table
 from meridian.models import estimators as est
-from meridian.models.evaluation import classification_metrics, regression_metrics
+from meridian.models.evaluation import classification_metrics, lift_by_decile, regression_metrics
 from meridian.models.knn import KNNModel
 from meridian.models.registry import FeatureLookup, ModelRegistry
 from meridian.models.scoring import score_batch
@@ -131,6 +131,23 @@ def churn_predict_sql(spark: SparkSession, source_dir: str, lake_root: str | Non
         FROM card_customers""")
 
 
+def churn_holdout_lift(spark: SparkSession, source_dir: str, held_out_digits: str = "05", lake_root: str | None = None) -> DataFrame:
+    """Churn rate and lift per tenth of predicted risk, among holders that the model was not fitted on.
+
+    Holders whose id ends in one of ``held_out_digits`` are held out.  Those with
+    incomplete features are neither fitted on nor ranked.
+    """
+    lake_for(spark, source_dir, lake_root)
+    features = churn_jobs.churn_features(spark, source_dir, lake_root=lake_root)
+    rows = _churn_training_rows(spark, source_dir, features).dropna(subset=CHURN_FEATURES + [churn_plan.LABEL])
+    held_out = F.right(F.col(churn_plan.KEY), F.lit(1)).isin(list(held_out_digits))
+    forest = est.random_forest_classifier(churn_plan.LABEL, num_trees=100, max_depth=5, seed=42)
+    model = est.with_features(CHURN_FEATURES, forest).fit(rows.filter(~held_out))
+    scored = model.transform(rows.filter(held_out)).withColumn("risk", vector_to_array("probability")[1])
+    return lift_by_decile(scored, churn_plan.KEY, churn_plan.LABEL, "risk") \
+        .withColumnsRenamed({"rows": "customers", "positives": "churned", "rate": "churn_rate"})
+
+
 # -- loans ----------------------------------------------------------------------
 
 def _loan_rows(spark: SparkSession, source_dir: str, lake_root: str | None):

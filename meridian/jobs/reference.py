@@ -34,6 +34,7 @@ _USES = {
     "gold_date_dim": "orders",
     "products_bought_together": "orders",
     "customer_retention_by_cohort": "orders",
+    "customer_rfm_scores": "orders",
     "sales_stream_lateness": "orders",
     "sales_missing_dimensions": "fact",
     "order_lake_full_load": "fact",

@@ -37,3 +37,17 @@ def largest_before(df: DataFrame, by: str, value: str, output: str) -> DataFrame
     inside = F.max("largest").over(Window.partitionBy("range_no").orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
     before = per.withColumn("inside", inside).join(earlier, "range_no").select(by, F.greatest("inside", "top").alias(output))
     return df.join(before, by)
+
+
+def count_before(df: DataFrame, by: str, output: str) -> DataFrame:
+    """Add how many rows have a strictly smaller ``by``; rows with a null ``by`` are left out.
+
+    Equal values are counted together first, so a value that many rows share is one row in its range.
+    """
+    per = in_ranges(df.filter(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias("alike")), by)
+    running = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per.groupBy("range_no").agg(F.sum("alike").alias("held")).select("range_no", F.sum("held").over(running.orderBy("range_no")).alias("earlier"))
+    inside = F.sum("alike").over(running.partitionBy("range_no").orderBy(by))
+    before = per.withColumn("inside", inside).join(earlier, "range_no") \
+        .select(by, (F.coalesce("inside", F.lit(0)) + F.coalesce("earlier", F.lit(0))).alias(output))
+    return df.join(before, by)

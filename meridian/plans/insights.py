@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.scalars import AMOUNT_TYPE, ITEMS_TOTAL_TYPE
-from meridian.operators.ordering import largest_before
+from meridian.operators.ordering import count_before, largest_before
+from meridian.session import checkpoint_root
 
 BASKET_PART = 64
 
@@ -56,6 +57,26 @@ def customer_retention_by_cohort(orders: DataFrame, items: DataFrame) -> DataFra
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "sales_amount")
 
 
+def customer_rfm_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Customers by how recently, how often and for how much they ordered, each scored from 1 to 5, the best.
+
+    A score says which fifth of all customers are strictly worse, so customers with equal values score alike.
+    """
+    dated = orders.filter("customer_id is not null and order_timestamp is not null").select("order_id", "customer_id", "order_timestamp")
+    amounts = items.groupBy("order_id").agg(F.sum("line_total").alias("amount"))
+    customers = dated.join(amounts, "order_id", "left").groupBy("customer_id").agg(
+        F.to_date(F.max("order_timestamp")).alias("last_order_date"), F.count("*").alias("order_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT_TYPE).alias("sales_amount"))
+    checkpoint_root(orders.sparkSession)
+    customers = customers.checkpoint()
+    total, newest = customers.agg(F.count("*"), F.max("last_order_date")).first()
+    scored = customers.withColumn("days_since_order", F.date_diff(F.lit(newest).cast("date"), "last_order_date"))
+    for value, score in (("last_order_date", "recency_score"), ("order_count", "frequency_score"), ("sales_amount", "monetary_score")):
+        scored = count_before(scored, value, "worse").withColumn(score, F.expr(f"int(1 + 5 * worse div {max(total, 1)})")).drop("worse")
+    return scored.select("customer_id", "last_order_date", "days_since_order", "order_count", "sales_amount",
+                         "recency_score", "frequency_score", "monetary_score")
+
+
 def sales_missing_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame, known_products: DataFrame) -> DataFrame:
     """Ids of the fact that have no dimension row, with the sales that reports lose by it.
 

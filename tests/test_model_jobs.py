@@ -52,6 +52,15 @@ def test_churn_model_beats_the_majority_and_answers_sql(spark, root):
         predictions(modeling.churn_score_batch(spark, src, lake_root=root), "customer_id")
 
 
+def test_held_out_holders_at_risk_churn_more(spark, root):
+    src = data_dir("sf0.01")
+    rows = modeling.churn_holdout_lift(spark, src, lake_root=root).orderBy("decile").collect()
+    complete = modeling.churn_jobs.churn_features(spark, src, lake_root=root).dropna(subset=modeling.CHURN_FEATURES)
+    held = source_table(spark, src, "card_customers").join(complete.select("customer_id"), "customer_id").filter("right(customer_id, 1) in ('0', '5')")
+    assert [r.decile for r in rows] == list(range(1, 11)) and rows[0].lift > 1.5
+    assert (sum(r.customers for r in rows), sum(r.churned for r in rows)) == (held.count(), held.filter("is_churn = '1'").count())
+
+
 def test_tier_forest_beats_the_largest_tier(spark):
     src = data_dir("sf0.001")
     clean = churn_plan.customers_clean(source_table(spark, src, "card_customers")).filter(F.col("card_tier").isin(churn_plan.CARD_TIERS))

@@ -14,7 +14,8 @@ from conftest import data_dir
 from meridian.jobs import housing, loans
 from meridian.jobs.common import source_table
 from meridian.models import estimators as est
-from meridian.models.evaluation import classification_metrics, regression_metrics
+from meridian.models import knn
+from meridian.models.evaluation import classification_metrics, lift_by_decile, regression_metrics
 from meridian.models.knn import knn_classify, knn_regress, nearest_neighbours
 from meridian.models.registry import FeatureLookup, ModelRegistry
 from meridian.plans import housing as housing_plan
@@ -83,7 +84,7 @@ def test_exact_knn_with_ties_matches_brute_force(spark):
     queries = [(1000 + i, [float(rng.randint(0, 5)), float(rng.randint(0, 5))]) for i in range(60)]
     tdf = spark.createDataFrame([(i, v[0], v[1], y) for i, v, y in train], "tid long, a double, b double, y double")
     qdf = spark.createDataFrame([(i, v[0], v[1]) for i, v in queries], "qid long, a double, b double")
-    nb = nearest_neighbours(qdf, tdf, ["a", "b"], 5, "qid", "tid", "y", block_rows=70)
+    nb = nearest_neighbours(qdf, tdf, ["a", "b"], 5, "qid", "tid", "y", block_rows=70, cell_rows=40)
     got = {}
     for r in nb.orderBy("qid", "rank").collect():
         got.setdefault(r["qid"], []).append((round(r["distance"], 9), r["neighbour_tid"], r["neighbour_label"]))
@@ -101,6 +102,30 @@ def test_exact_knn_with_ties_matches_brute_force(spark):
         assert votes[q] == min(y for y, w in weights.items() if w == top)
 
 
+def test_knn_skips_cells_that_hold_nothing_near(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.uniform(0, 1e6, (12, 3))  # far apart, so that most cells are out of reach
+    train = [(i, *map(float, centres[i % 12] + rng.normal(0, 50, 3)), float(i % 3)) for i in range(1200)] + [(5000, -4e6, 0.0, 0.0, 1.0)]
+    queries = [(i, *map(float, centres[i % 12] + rng.normal(0, 50, 3))) for i in range(100)] + [(900, -4e6, 1.0, 0.0)]
+    searched = []
+
+    def watched(*args):
+        searched.append(plan(*args).checkpoint())
+        return searched[-1]
+    plan = knn.cells_to_search
+    monkeypatch.setattr(knn, "cells_to_search", watched)
+    nb = nearest_neighbours(spark.createDataFrame(queries, "qid long, a double, b double, c double"),
+                            spark.createDataFrame(train, "tid long, a double, b double, c double, y double"),
+                            ["a", "b", "c"], 4, "qid", "tid", "y", block_rows=30, cell_rows=25).collect()
+    expected = _brute_knn([(q[0], q[1:]) for q in queries], [(t[0], t[1:4], t[4]) for t in train], 4)
+    got = {q: [r.neighbour_tid for r in sorted(nb, key=lambda r: r["rank"]) if r.qid == q] for q in expected}
+    assert got == {q: [t for _, t, _ in v] for q, v in expected.items()}
+    assert 0 < searched[0].count() < len(queries) * 48 / 4
+    none = nearest_neighbours(spark.createDataFrame(queries, "qid long, a double, b double, c double"),
+                              spark.createDataFrame([], "tid long, a double, b double, c double, y double"), ["a", "b", "c"], 4, "qid", "tid", "y")
+    assert none.isEmpty()
+
+
 def test_metrics_on_hand_made_rows(spark):
     # made-up labels and predictions for the test
     df = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1), (1, 0), (0, 0)], "label int, prediction int")
@@ -115,6 +140,21 @@ def test_metrics_on_hand_made_rows(spark):
     assert abs(r["r2"] - (1 - 2 / 8)) < 1e-12 and abs(r["rmse"] ** 2 - r["mse"]) < 1e-12
 
 
+def test_deciles_differ_by_one_row_at_most(spark):
+    rng = random.Random(6)
+    for n in (7, 40, 123):
+        rows = [(f"c{i:03}", rng.choice([0, 1, 1]), rng.choice([0.1, 0.5, 0.9])) for i in range(n)]  # made-up scores with many ties
+        found = lift_by_decile(spark.createDataFrame(rows, "id string, y int, p double").repartition(3), "id", "y", "p").orderBy("decile").collect()
+        ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
+        groups = [[r[1] for r in g] for g in np.array_split(np.array(ranked, dtype=object), 10) if len(g)]
+        assert [(r.decile, r.rows, r.positives) for r in found] == [(i + 1, len(g), sum(g)) for i, g in enumerate(groups)]
+        rate = np.mean([r[1] for r in rows])
+        assert all(abs(r.lift - r.rate / rate) < 1e-9 and abs(r.rate - r.positives / r.rows) < 1e-9 for r in found)
+    clean = lift_by_decile(spark.createDataFrame([("a", 0, 0.5)], "id string, y int, p double"), "id", "y", "p").collect()
+    assert [(r.decile, r.rate, r.lift) for r in clean] == [(1, 0.0, None)]
+    assert lift_by_decile(spark.createDataFrame([], "id string, y int, p double"), "id", "y", "p").isEmpty()
+
+
 def test_registry_versions_and_round_trip(spark):
     df = spark.createDataFrame([(float(i), float(i % 7), 3.0 * i + 1) for i in range(50)], "a double, b double, y double")
     model = est.with_features(["a", "b"], est.linear_regression("y")).fit(df)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from meridian.operators.ordering import global_rank, largest_before
+from meridian.operators.ordering import count_before, global_rank, largest_before
 from meridian.plans.insights import products_bought_together, sales_stream_lateness
 
 
@@ -28,6 +28,15 @@ def test_largest_before_skips_ties(spark):
         assert r.before == max((v for at, v in rows if at < r["at"] and v is not None), default=None)
 
 
+def test_count_before_counts_smaller_values_only(spark):
+    rng = random.Random(5)
+    rows = [(k, rng.choice([None, 4, 4, 4, rng.randrange(50)])) for k in range(300)]
+    found = count_before(spark.createDataFrame(rows, "k int, v int").repartition(5), "v", "smaller").collect()
+    assert len(found) == sum(v is not None for _, v in rows)
+    for r in found:
+        assert r.smaller == sum(v < r.v for _, v in rows if v is not None)
+
+
 def test_pairs_of_very_large_orders(spark):
     rng = random.Random(3)
     # Made-up orders; the first holds 300 products, and some list one twice or none.
