@@ -32,6 +32,12 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str, lake_root: str | N
     return insights.customer_rfm_scores(*sales.stored_silver(spark, source_dir, lake_root))
 
 
+def product_demand_forecast(spark: SparkSession, source_dir: str, month: str = "2025-12", lake_root: str | None = None) -> DataFrame:
+    """Items of each product expected in a month, from the orders before it."""
+    _, items = sales.stored_silver(spark, source_dir, lake_root)
+    return insights.product_demand_forecast(items, month)
+
+
 def sales_missing_dimensions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Customers and products that sell but have no dimension row, with the sales that reports lose."""
     return insights.sales_missing_dimensions(

@@ -8,12 +8,14 @@ first.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.jobs.common import lake_for, refreshed, source_state, source_table
-from meridian.plans.dims import customer_dim, layer_snapshot, product_dim, restamp
+from meridian.plans.dims import CUSTOMER_HISTORY_SCHEMA, apply_customer_load, customer_dim, layer_snapshot, product_dim, restamp
 from meridian.plans.orders import PROCESS_ID
 from meridian.sources.lake import Lake
 
@@ -25,6 +27,8 @@ MASTER_TABLES = {
     "product_categories": "product_category",
 }
 
+CUSTOMER_HISTORY = "customer_dim_history"
+
 
 def bronze_snapshot(spark: SparkSession, source_dir: str, source: str, lake_root: str | None = None,
                     process_id: str = PROCESS_ID, load_ts: datetime | None = None) -> DataFrame:
@@ -119,3 +123,24 @@ def stored_customer_dim(spark: SparkSession, source_dir: str, lake_root: str | N
     """The stored customer dimension, published again if its source has changed."""
     return refreshed(lake_for(spark, source_dir, lake_root), "gold", "customer_dim", source_state(spark, source_dir, "shop_customers"),
                      lambda: gold_customer_dim(spark, source_dir, lake_root))
+
+
+def add_customer_load(spark: SparkSession, source_dir: str, customers: DataFrame, day: date | str, lake_root: str | None = None) -> DataFrame:
+    """Apply the full customer load of ``day`` to the stored history, and return the history.
+
+    A load older than the last change is refused, since later versions would rest on it.
+    """
+    lake = lake_for(spark, source_dir, lake_root)
+    history = lake.read("gold", CUSTOMER_HISTORY) if lake.exists("gold", CUSTOMER_HISTORY) else spark.createDataFrame([], CUSTOMER_HISTORY_SCHEMA)
+    last = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    if last is not None and str(day) < str(last):
+        raise ValueError(f"the customer history already holds changes of {last}; the load of {day} comes too late")
+    return lake.overwrite(apply_customer_load(history, customers, day), "gold", CUSTOMER_HISTORY)
+
+
+def customer_dim_history(spark: SparkSession, source_dir: str, loads: Sequence[tuple[str, DataFrame]], lake_root: str | None = None) -> DataFrame:
+    """Build the customer history anew from full loads, each with its day, oldest first."""
+    history = lake_for(spark, source_dir, lake_root).overwrite(spark.createDataFrame([], CUSTOMER_HISTORY_SCHEMA), "gold", CUSTOMER_HISTORY)
+    for day, customers in loads:
+        history = add_customer_load(spark, source_dir, customers, day, lake_root)
+    return history

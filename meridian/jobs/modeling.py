@@ -29,7 +29,7 @@ from meridian.models.evaluation import classification_metrics, lift_by_decile, r
 from meridian.models.knn import KNNModel
 from meridian.models.registry import FeatureLookup, ModelRegistry
 from meridian.models.scoring import score_batch
-from meridian.operators.features import training_set
+from meridian.operators.features import training_set, write_feature_table
 from meridian.plans import churn as churn_plan
 from meridian.plans import housing as housing_plan
 from meridian.plans import loans as loan_plan
@@ -38,6 +38,8 @@ from meridian.sources.lake import Lake
 CHURN_MODEL = "churn_model"
 LOAN_MODEL = "loan_default_model"
 HOUSE_MODEL = "house_price_model"
+VALUE_MODEL = "customer_value_model"
+VALUE_FEATURES = "customer_spend_by_year"
 
 CHURN_FEATURES = [c for c in churn_plan.FEATURE_COLUMNS if c != churn_plan.KEY]
 LOAN_FEATURES = [c for c in loan_plan.FEATURE_COLUMNS if c != loan_plan.KEY]
@@ -148,6 +150,24 @@ def churn_holdout_lift(spark: SparkSession, source_dir: str, held_out_digits: st
         .withColumnsRenamed({"rows": "customers", "positives": "churned", "rate": "churn_rate"})
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str, year: int = 2024, lake_root: str | None = None) -> DataFrame:
+    """What every card holder is expected to spend in ``year``, beside the year before and the year itself.
+
+    The model learns how spend followed from the year before it one year earlier,
+    so nothing dated in ``year`` has a part in it.  It is saved as a new version.
+    """
+    lake = lake_for(spark, source_dir, lake_root)
+    customers, txns = (source_table(spark, source_dir, t) for t in ("card_customers", "card_transactions"))
+    forest = est.random_forest_regressor("spend", num_trees=50, max_depth=5, seed=42)
+    model = est.with_features(churn_plan.SPEND_FEATURES, forest).fit(churn_plan.spend_by_year(customers, txns, year - 1))
+    known = write_feature_table(lake, churn_plan.spend_by_year(customers, txns, year), VALUE_FEATURES, [churn_plan.KEY],
+                                "Card holders' transactions of one year, and their spend in the next.")
+    lookup = FeatureLookup(VALUE_FEATURES, (churn_plan.KEY,), tuple(churn_plan.SPEND_FEATURES), "spend", f"{year}-01-01")
+    registry_for(lake).save(model, VALUE_MODEL, lookup, "Random Forest")
+    return model.transform(known).select(churn_plan.KEY, "past_spend", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend"),
+                                         F.col("spend").alias("actual_spend"))
+
+
 # -- loans ----------------------------------------------------------------------
 
 def _loan_rows(spark: SparkSession, source_dir: str, lake_root: str | None):

@@ -51,6 +51,21 @@ def transaction_summary(txns: DataFrame) -> DataFrame:
     )
 
 
+SPEND_FEATURES = ["past_spend", "past_count", "past_largest", "past_months", "past_last_quarter"]
+
+
+def spend_by_year(customers: DataFrame, txns: DataFrame, year: int) -> DataFrame:
+    """Every holder's spend in ``year``, with what is known from the transactions of the year before."""
+    dated = sanitize_column_names(txns).withColumns({"day": read_date("transaction_date"), "amount": F.col("amount").try_cast("double")}) \
+        .filter(F.year("day").isin(year - 1, year))
+    past = F.year("day") == year - 1
+    summary = dated.groupBy("customer_id").agg(
+        F.sum(F.when(past, F.col("amount"))).alias("past_spend"), F.count_if(past).cast("double").alias("past_count"),
+        F.max(F.when(past, F.col("amount"))).alias("past_largest"), F.count_distinct(F.when(past, F.month("day"))).cast("double").alias("past_months"),
+        F.sum(F.when(past & (F.month("day") > 9), F.col("amount"))).alias("past_last_quarter"), F.sum(F.when(~past, F.col("amount"))).alias("spend"))
+    return attach_aggregates(sanitize_column_names(customers).select("customer_id"), summary, KEY, fill=0)
+
+
 def interaction_summary(contacts: DataFrame) -> DataFrame:
     """Per holder: mean satisfaction score and the number of 'Complaint' contacts (case matters)."""
     return sanitize_column_names(contacts).groupBy("customer_id").agg(

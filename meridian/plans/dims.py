@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.scalars import day_key, flag_in
@@ -41,6 +41,33 @@ def customer_dim(customers: DataFrame, process_id: str = PROCESS_ID, load_ts: da
     return stamp_audit(renamed, "gold", process_id, load_ts)
 
 
+CUSTOMER_HISTORY_SCHEMA = "customer_id bigint, version int, name string, email string, valid_from date, valid_to date, is_current boolean"
+
+
+def apply_customer_load(history: DataFrame, customers: DataFrame, day: date | str) -> DataFrame:
+    """The customer history after the full load of ``day``, which is not older than any before.
+
+    A version holds from the load that brought it to the first later one in which
+    the customer is missing or has another name or email.  Applying the load of a
+    day again replaces what that day changed.  Of rows that share an id in a load,
+    the smallest name and email count.
+    """
+    today = F.lit(str(day)).cast("date")
+    kept = history.filter(F.col("valid_from") < today).withColumn("valid_to", F.when(F.col("valid_to") < today, F.col("valid_to")))
+    load = customers.groupBy("customer_id").agg(F.min(F.struct(F.col("customer_name").alias("name"), F.col("customer_email").alias("email"))).alias("details"))
+    rows = kept.drop("is_current").unionByName(load.select("customer_id", "details.*", today.alias("valid_from")), allowMissingColumns=True) \
+        .withColumn("details", F.struct("name", "email"))
+    by_day = Window.partitionBy("customer_id").orderBy("valid_from")
+    around = rows.withColumns({"following": F.lead("details").over(by_day),
+                               "previous": F.lag(F.struct("version", "valid_to", "details")).over(by_day)})
+    loaded, current = F.col("version").isNull(), F.col("valid_to").isNull()
+    unchanged = F.col("previous").isNotNull() & F.col("previous.valid_to").isNull() & F.col("previous.details").eqNullSafe(F.col("details"))
+    ends = ~loaded & current & ~F.col("following").eqNullSafe(F.col("details"))
+    return around.filter(~(loaded & unchanged)).select(
+        "customer_id", F.coalesce("version", F.coalesce("previous.version", F.lit(0)) + 1).alias("version"), "name", "email", "valid_from",
+        F.when(ends, today).otherwise(F.col("valid_to")).alias("valid_to"), (current & ~ends).alias("is_current"))
+
+
 PRODUCT_DIM_COLUMNS = [
     "product_id", "product_name", "product_subcat_id", "subcategory_name", "category_id",
     "category_name", "category_desc",

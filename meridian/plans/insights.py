@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.scalars import AMOUNT_TYPE, ITEMS_TOTAL_TYPE
+from meridian.functions.scalars import AMOUNT_TYPE, ITEMS_TOTAL_TYPE, QUANTITY_TYPE, read_decimal
 from meridian.operators.ordering import count_before, largest_before
 from meridian.session import checkpoint_root
 
@@ -77,6 +77,38 @@ def customer_rfm_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
                          "recency_score", "frequency_score", "monetary_score")
 
 
+def product_demand_forecast(items: DataFrame, month: str, half_life: float = 6.0) -> DataFrame:
+    """Items of each product expected in ``month`` ('yyyy-MM'), beside those of the month before and of the month itself.
+
+    A product's rate is its mean per month since it was first ordered, a month
+    counting half as much every ``half_life`` months.  Single months are noisy, so
+    the rate is drawn towards that of all products, the more the fewer months it
+    rests on and the less the products truly differ.
+    """
+    start = F.lit(f"{month}-01").cast("date")
+    ago = F.months_between(start, F.trunc("order_timestamp", "month")).cast("int")
+    quantity = F.coalesce(read_decimal("quantity", QUANTITY_TYPE), F.lit(0))
+    monthly = items.filter("product_id is not null and order_timestamp is not null").withColumn("ago", ago).filter("ago >= 0") \
+        .groupBy("product_id", "ago").agg(F.sum(quantity).alias("items"))
+    past, weight = F.col("ago") > 0, F.pow(F.lit(2.0), -F.col("ago") / half_life)
+
+    def in_month(months_ago: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("ago") == months_ago, F.col("items"))), F.lit(0)).cast(ITEMS_TOTAL_TYPE)
+
+    products = monthly.groupBy("product_id").agg(
+        F.max(F.when(past, F.col("ago"))).alias("months"), F.sum(F.when(past, weight * F.col("items"))).alias("weighed"),
+        F.sum(F.when(past, weight * F.col("items") ** 2)).alias("squares"), in_month(1).alias("previous_items"), in_month(0).alias("actual_items"),
+    ).filter("months is not null")
+    step = 2 ** (-1 / half_life)  # the weights of all months since the first order, those without orders too
+    products = products.withColumn("weights", step * (1 - F.pow(F.lit(step), "months")) / (1 - step)).withColumn("rate", F.col("weighed") / F.col("weights"))
+    overall = products.agg((F.sum("weighed") / F.sum("weights")).alias("rate"), F.var_pop("rate").alias("spread"), F.avg(1 / F.col("weights")).alias("thinness"),
+                           (F.sum(F.col("squares") - F.col("weights") * F.col("rate") ** 2) / F.sum("weights")).alias("noise")).first()
+    mean, noise = overall["rate"] or 0.0, max(overall["noise"] or 0.0, 0.0)
+    differ = max((overall["spread"] or 0.0) - noise * (overall["thinness"] or 0.0), 0.0)
+    trust = F.coalesce(F.try_divide(F.lit(differ), differ + noise / F.col("weights")), F.lit(1.0))
+    return products.select("product_id", "previous_items", F.greatest(F.lit(0.0), mean + trust * (F.col("rate") - mean)).alias("forecast_items"), "actual_items")
+
+
 def sales_missing_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame, known_products: DataFrame) -> DataFrame:
     """Ids of the fact that have no dimension row, with the sales that reports lose by it.
 
