@@ -14,7 +14,7 @@ from meridian.operators.relational import stamp_audit
 from meridian.plans import dims
 from meridian.plans import orders as order_plan
 from meridian.plans import sales as sales_plan
-from meridian.streaming.flows import earliest_listing
+from meridian.streaming.flows import one_listing_per_path
 
 TABLES = {
     "bronze": ["customers", "product", "product_subcategory", "product_category", "orders"],
@@ -23,12 +23,6 @@ TABLES = {
 }
 
 
-def one_listing_per_path(files: DataFrame) -> DataFrame:
-    """Each path once, as the stream lands it.  Only the contents of paths listed more than once are shuffled."""
-    repeated = files.groupBy("path").count().filter("count > 1").select("path")
-    return files.join(repeated, "path", "left_anti").unionByName(earliest_listing(files.join(repeated, "path", "left_semi")))
-
-
 def order_lake_full_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace every table of the order lake; returns one row per table with its rows and latest load time."""
     lake = lake_for(spark, source_dir, lake_root)

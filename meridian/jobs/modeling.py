@@ -8,8 +8,9 @@ released when the comparison ends.
 
 from __future__ import annotations
 
+import itertools
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -30,6 +31,7 @@ from meridian.models.knn import KNNModel
 from meridian.models.registry import FeatureLookup, ModelRegistry
 from meridian.models.scoring import score_batch
 from meridian.operators.features import training_set, write_feature_table
+from meridian.operators.ordering import global_rank
 from meridian.plans import churn as churn_plan
 from meridian.plans import housing as housing_plan
 from meridian.plans import loans as loan_plan
@@ -37,6 +39,7 @@ from meridian.sources.lake import Lake
 
 CHURN_MODEL = "churn_model"
 LOAN_MODEL = "loan_default_model"
+TUNED_LOAN_MODEL = "loan_default_tuned_model"
 HOUSE_MODEL = "house_price_model"
 VALUE_MODEL = "customer_value_model"
 VALUE_FEATURES = "customer_spend_by_year"
@@ -276,6 +279,45 @@ def loan_model_comparison(spark: SparkSession, source_dir: str, lake_root: str |
     )
 
 
+def loan_model_tuning(spark: SparkSession, source_dir: str, settings: Sequence[tuple[int, bool]] = ((4, False), (4, True), (8, False), (8, True)),
+                      folds: int = 3, lake_root: str | None = None) -> DataFrame:
+    """Compare forest settings, each a depth and whether classes are balanced, by cross-validation.
+
+    The best by mean F1 is fitted on all training rows, tested once on the held-out
+    loans and saved as a new version.  Ties go to the shallower forest, then to no weights.
+    """
+    lake = lake_for(spark, source_dir, lake_root)
+    label, key = loan_plan.LABEL, loan_plan.KEY
+    _, data = _loan_split_rows(spark, source_dir, lake_root)
+    placed = global_rank(data.filter("split = 'train'").withColumn("draw", F.xxhash64(F.lit(42), key)), "draw", key, rank="place")
+    train = sized_for_training(placed.withColumn("fold", F.col("place") % folds))
+
+    def fit(rows: DataFrame, max_depth: int, balanced: bool) -> PipelineModel:
+        forest = est.random_forest_classifier(label, 50, max_depth, 42, weight="weight" if balanced else None)
+        return est.with_features(LOAN_FEATURES, forest).fit(_class_weights(rows, label) if balanced else rows)
+
+    def f1(model: PipelineModel, rows: DataFrame) -> float:
+        return classification_metrics(model.transform(rows), label, "prediction").first()["f1"]
+
+    def validate(trial: tuple[tuple[int, bool], int]) -> float:
+        setting, fold = trial
+        return f1(fit(train.filter(F.col("fold") != fold), *setting), train.filter(F.col("fold") == fold))
+
+    try:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            found = list(pool.map(validate, itertools.product(settings, range(folds))))
+        means = {s: sum(found[i * folds:(i + 1) * folds]) / folds for i, s in enumerate(settings)}
+        best = min(settings, key=lambda s: (-means[s], *s))
+        model = fit(train, *best)
+        tested = f1(model, data.filter("split = 'test'"))
+    finally:
+        train.unpersist()
+    lookup = FeatureLookup(loan_jobs.FEATURE_TABLE, (key,), tuple(LOAN_FEATURES), label)
+    registry_for(lake).save(model, TUNED_LOAN_MODEL, lookup, f"depth {best[0]}{', balanced' if best[1] else ''}")
+    return spark.createDataFrame([(*s, means[s], s == best, tested if s == best else None) for s in settings],
+                                 "max_depth int, balanced boolean, mean_f1 double, is_best boolean, test_f1 double")
+
+
 def loan_default_scoring(spark: SparkSession, source_dir: str, version: int = 3,
                          lake_root: str | None = None) -> DataFrame:
     """Score every loan id with a pinned saved version (trained by the comparison if absent)."""

@@ -113,11 +113,18 @@ def earliest_listing(files: DataFrame) -> DataFrame:
     return files.groupBy("path").agg(F.min_by(row, rank).alias("row")).select("row.*")
 
 
+def one_listing_per_path(files: DataFrame) -> DataFrame:
+    """Each path once, as ``earliest_listing`` picks it.  Only the contents of paths listed more than once are shuffled."""
+    repeated = files.groupBy("path").count().filter("count > 1").select("path")
+    once = files.join(repeated, "path", "left_anti").select(*FILE_COLUMNS)
+    return once.unionByName(earliest_listing(files.join(repeated, "path", "left_semi")))
+
+
 def land_files(files: DataFrame, lake: Lake, layer: str = "bronze", name: str = "order_listings",
                load_ts: datetime | None = None) -> StreamingQuery:
     """Land one row per distinct path, bytes untouched, stamped for bronze."""
     return append_new_keys(files, lake, layer, name, "path", lambda batch: stamp_audit(
-        earliest_listing(batch).select(*FILE_COLUMNS), "bronze", PROCESS_ID, load_ts))
+        one_listing_per_path(batch), "bronze", PROCESS_ID, load_ts))
 
 
 # -- silver ----------------------------------------------------------------------------

@@ -130,6 +130,18 @@ def test_loan_comparison_and_pinned_scoring(spark, root):
         assert accuracy(scored, test) == pytest.approx(row.accuracy)
 
 
+def test_tuning_picks_the_best_setting_without_the_test_rows(spark, root):
+    src = data_dir("sf0.01")
+    rows = modeling.loan_model_tuning(spark, src, ((3, False), (6, True)), lake_root=root).collect()
+    best = [r for r in rows if r.is_best]
+    assert [(r.max_depth, r.balanced) for r in rows] == [(3, False), (6, True)] and len(best) == 1
+    assert best[0].mean_f1 == max(r.mean_f1 for r in rows) and [r.test_f1 is None for r in rows] == [not r.is_best for r in rows]
+    assert abs(best[0].test_f1 - best[0].mean_f1) < 0.15  # few test rows here
+    model, lookup, _ = modeling.registry_for(modeling.lake_for(spark, src, root)).load(modeling.TUNED_LOAN_MODEL)
+    scored = model.transform(loans.loan_features(spark, src, root).join(loans.loan_stratified_split(spark, src, lake_root=root).filter("split = 'test'"), "LoanID"))
+    assert modeling.classification_metrics(scored, "IsDefault").first().f1 == pytest.approx(best[0].test_f1)
+
+
 def test_house_models_keep_their_laws(spark, root):
     src = data_dir("sf0.001")
     price = {r.House_ID: r.Price for r in source_table(spark, src, "houses").collect()}

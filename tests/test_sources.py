@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from meridian.plans.sales import insert_values
 from meridian.sources import catalog, readers
 from meridian.sources.lake import Lake
 from meridian.streaming.landing import load_binary_incremental, load_json_incremental
@@ -52,7 +53,16 @@ def test_create_table_as_and_register(spark, folder):
     catalog.create_table_as(spark, lake, "gold", "kv_copy", "SELECT k, upper(v) AS v FROM kv")
     catalog.prepare_layers(spark, ["gold"])
     name = catalog.register_table(spark, lake, "gold", "kv_copy")
-    assert sorted(r["v"] for r in spark.table(name).collect()) == ["X", "Y"]
+    assert sorted(r["v"] for r in readers.read_table(spark, name).collect()) == ["X", "Y"]
+
+
+def test_insert_is_refused_as_a_whole(spark):
+    stored = spark.createDataFrame([], "id bigint, day date, amount decimal(10,2)").schema
+    good = {"id": "1", "day": "2024-11-03", "amount": "3.5"}
+    assert [tuple(map(str, r)) for r in insert_values(spark, stored, [good, {"id": 2}]).collect()] == [("1", "2024-11-03", "3.50"), ("2", "None", "None")]
+    for bad in ({"id": "one"}, {"day": "2024-13-01"}, {"colour": "red"}):
+        with pytest.raises(ValueError):
+            insert_values(spark, stored, [good, bad])
 
 
 def test_landing_loads_pick_up_only_new_files(spark, folder):
