@@ -161,12 +161,11 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str, year: int = 20
     """
     lake = lake_for(spark, source_dir, lake_root)
     customers, txns = (source_table(spark, source_dir, t) for t in ("card_customers", "card_transactions"))
-    forest = est.random_forest_regressor("spend", num_trees=50, max_depth=5, seed=42)
-    model = est.with_features(churn_plan.SPEND_FEATURES, forest).fit(churn_plan.spend_by_year(customers, txns, year - 1))
+    model = est.with_features(churn_plan.SPEND_FEATURES, est.linear_regression("spend")).fit(churn_plan.spend_by_year(customers, txns, year - 1))
     known = write_feature_table(lake, churn_plan.spend_by_year(customers, txns, year), VALUE_FEATURES, [churn_plan.KEY],
                                 "Card holders' transactions of one year, and their spend in the next.")
     lookup = FeatureLookup(VALUE_FEATURES, (churn_plan.KEY,), tuple(churn_plan.SPEND_FEATURES), "spend", f"{year}-01-01")
-    registry_for(lake).save(model, VALUE_MODEL, lookup, "Random Forest")
+    registry_for(lake).save(model, VALUE_MODEL, lookup, "Least squares")
     return model.transform(known).select(churn_plan.KEY, "past_spend", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend"),
                                          F.col("spend").alias("actual_spend"))
 

@@ -51,19 +51,25 @@ def transaction_summary(txns: DataFrame) -> DataFrame:
     )
 
 
-SPEND_FEATURES = ["past_spend", "past_count", "past_largest", "past_months", "past_last_quarter"]
+SPEND_FEATURES = ["usual_count", "extra_count", "usual_spend", "extra_spend"]
 
 
 def spend_by_year(customers: DataFrame, txns: DataFrame, year: int) -> DataFrame:
-    """Every holder's spend in ``year``, with what is known from the transactions of the year before."""
-    dated = sanitize_column_names(txns).withColumns({"day": read_date("transaction_date"), "amount": F.col("amount").try_cast("double")}) \
-        .filter(F.year("day").isin(year - 1, year))
-    past = F.year("day") == year - 1
-    summary = dated.groupBy("customer_id").agg(
-        F.sum(F.when(past, F.col("amount"))).alias("past_spend"), F.count_if(past).cast("double").alias("past_count"),
-        F.max(F.when(past, F.col("amount"))).alias("past_largest"), F.count_distinct(F.when(past, F.month("day"))).cast("double").alias("past_months"),
-        F.sum(F.when(past & (F.month("day") > 9), F.col("amount"))).alias("past_last_quarter"), F.sum(F.when(~past, F.col("amount"))).alias("spend"))
-    return attach_aggregates(sanitize_column_names(customers).select("customer_id"), summary, KEY, fill=0)
+    """Every holder's spend in ``year``, with what is known from the transactions of the year before.
+
+    The earlier year's count and spend are each split at the value that 99 of 100
+    holders stay below.  A linear model can so follow the few that buy all the
+    time without taking the chance ups and downs of all others for habits.
+    """
+    dated = sanitize_column_names(txns).withColumns({"year": F.year(read_date("transaction_date")), "amount": F.col("amount").try_cast("double")}) \
+        .filter(F.col("year").isin(year - 1, year))
+    past = F.col("year") == year - 1
+    summary = dated.groupBy("customer_id").agg(F.sum(F.when(past, F.col("amount"))).alias("past_spend"), F.count_if(past).cast("double").alias("past_count"),
+                                               F.sum(F.when(~past, F.col("amount"))).alias("spend"))
+    holders = attach_aggregates(sanitize_column_names(customers).select("customer_id"), summary, KEY, fill=0)
+    usual = holders.agg(*[F.coalesce(F.percentile_approx(f"past_{c}", 0.99), F.lit(0.0)).alias(c) for c in ("count", "spend")]).first()
+    return holders.withColumns({name: value for c in ("count", "spend") for name, value in (
+        (f"usual_{c}", F.least(f"past_{c}", F.lit(usual[c]))), (f"extra_{c}", F.greatest(F.col(f"past_{c}") - usual[c], F.lit(0.0))))})
 
 
 def interaction_summary(contacts: DataFrame) -> DataFrame:
