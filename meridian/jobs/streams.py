@@ -19,12 +19,12 @@ from meridian.plans import orders as order_plan
 from meridian.sources.lake import Lake
 from meridian.streaming import flows
 
-ORDER_FILES_GLOB = "order_files.parquet"
+ORDER_FILES = "order_files.parquet"
 
 
 def _order_file_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed-file table of ``source_dir`` as a stream, payload named ``order_json``."""
-    return flows.stream_parquet_table(spark, source_dir.rstrip("/"), ORDER_FILES_GLOB) \
+    return flows.stream_parquet_table(spark, source_dir.rstrip("/"), ORDER_FILES) \
         .withColumnRenamed("content", "order_json")
 
 

@@ -34,21 +34,20 @@ FILE_COLUMNS = ["path", "modificationTime", "length", "order_json"]
 
 # -- sources -----------------------------------------------------------------------
 
-def stream_parquet_table(spark: SparkSession, folder: str, file_glob: str | None = None,
+def stream_parquet_table(spark: SparkSession, folder: str, table: str | None = None,
                          schema: StructType | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Rows of a Parquet table as a stream; new files appended to it arrive as new batches.
 
-    ``file_glob`` selects one table's files in a folder that holds several.
+    ``table`` names one table in a folder that holds several; it is a single
+    file or a folder of files.
     """
     if schema is None:
-        reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
-        schema = reader.parquet(folder).schema
+        schema = spark.read.parquet(f"{folder}/{table}" if table else folder).schema
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream reads a single file only if its path is a pattern: the braces make it one.
+    return reader.parquet(f"{folder}/{{{table}}}" if table else folder)
 
 
 def stream_table(lake: Lake, layer: str, name: str) -> DataFrame:

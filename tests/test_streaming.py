@@ -164,3 +164,26 @@ def test_late_rows_of_all_batches_are_counted(spark, lake_root):
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert seen >= 7 and dropped == 5
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark):
+    """A source whose tables are folders of several files: made-up orders a minute apart, one much later, and the card tables."""
+    folder = tempfile.mkdtemp(prefix="meridian-split-", dir="/tmp")
+    orders = [made_up_file(k, f"o{k}", f"2024-03-01 {12 if k == 5 else 10}:{k * 6:02d}:00", k) for k in range(6)]
+    spark.createDataFrame(orders, "path string, modificationTime timestamp, length long, content binary") \
+        .repartition(3).write.parquet(os.path.join(folder, "order_files.parquet"))
+    for table in ("card_customers", "card_transactions", "service_contacts"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+SPLIT_TABLE_ROWS = {
+    "bronze_order_files_ingest": 6,
+}
+
+
+@pytest.mark.parametrize("job", SPLIT_TABLE_ROWS)
+def test_tables_of_several_files_are_streamed_whole(spark, lake_root, split_tables, job):
+    rows = getattr(streams, job)(spark, split_tables, lake_root=lake_root)
+    assert rows.count() == (SPLIT_TABLE_ROWS[job] or spark.read.parquet(os.path.join(split_tables, "service_contacts.parquet")).count())
