@@ -181,6 +181,7 @@ def split_tables(spark):
 SPLIT_TABLE_ROWS = {
     "bronze_order_files_ingest": 6,
     "bronze_order_text_ingest": 6,
+    "daily_sales_fact_stream": 5,
 }
 
 
