@@ -182,6 +182,7 @@ SPLIT_TABLE_ROWS = {
     "bronze_order_files_ingest": 6,
     "bronze_order_text_ingest": 6,
     "daily_sales_fact_stream": 5,
+    "churn_score_stream": None,
 }
 
 
