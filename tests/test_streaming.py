@@ -183,6 +183,7 @@ SPLIT_TABLE_ROWS = {
     "bronze_order_text_ingest": 6,
     "daily_sales_fact_stream": 5,
     "churn_score_stream": None,
+    "order_binary_incremental_load": 6,
 }
 
 
