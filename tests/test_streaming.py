@@ -184,6 +184,7 @@ SPLIT_TABLE_ROWS = {
     "daily_sales_fact_stream": 5,
     "churn_score_stream": None,
     "order_binary_incremental_load": 6,
+    "order_json_incremental_load": 6,
 }
 
 
