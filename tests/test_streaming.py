@@ -185,6 +185,7 @@ SPLIT_TABLE_ROWS = {
     "churn_score_stream": None,
     "order_binary_incremental_load": 6,
     "order_json_incremental_load": 6,
+    "silver_order_items_stream": 6,
 }
 
 
