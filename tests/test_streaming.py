@@ -186,6 +186,7 @@ SPLIT_TABLE_ROWS = {
     "order_binary_incremental_load": 6,
     "order_json_incremental_load": 6,
     "silver_order_items_stream": 6,
+    "silver_orders_stream": 6,
 }
 
 
