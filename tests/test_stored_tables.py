@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -10,6 +12,7 @@ from meridian.jobs.common import lake_for, source_table
 from meridian.models import estimators as est
 from meridian.models.registry import FeatureLookup
 from meridian.plans import housing as housing_plan
+from meridian.sources.lake import Lake
 
 
 def test_reconciliation_sees_a_row_missing_from_the_stored_fact(spark, scratch):
@@ -58,3 +61,10 @@ def test_pinned_house_model_ignores_the_run_date(spark, scratch):
     expected = {r.House_ID: r.prediction for r in model.transform(features).collect()}
     scored = {r.House_ID: r.prediction for r in modeling.house_price_scoring(spark, src, version, root).collect()}
     assert expected and all(abs(scored[k] - p) < 1e-6 * abs(p) for k, p in expected.items())
+
+
+def test_a_table_is_refreshed_by_many_at_once(spark, scratch):
+    lake = Lake(spark, f"{scratch}/crowded-lake")
+    with ThreadPoolExecutor(8) as pool:
+        sizes = list(pool.map(lambda n: lake.overwrite(spark.range(n + 1), "features", "shared").count(), range(40)))
+    assert set(sizes) <= set(range(1, 41)) and lake.read("features", "shared").count() in sizes
