@@ -26,6 +26,7 @@ from meridian.jobs import housing as housing_jobs
 from meridian.jobs import loans as loan_jobs
 from meridian.jobs.common import lake_for, source_table
 from meridian.models import estimators as est
+from meridian.models.deep_tree import tree_predictions
 from meridian.models.evaluation import classification_metrics, lift_by_decile, regression_metrics
 from meridian.models.knn import KNNModel
 from meridian.models.registry import FeatureLookup, ModelRegistry
@@ -372,9 +373,9 @@ def house_random_forest(spark: SparkSession, source_dir: str, lake_root: str | N
 def house_decision_tree(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake_for(spark, source_dir, lake_root)
     features, data = _house_split_rows(spark, source_dir, lake_root)
-    model = est.with_features(HOUSE_FEATURES, est.decision_tree_regressor(housing_plan.LABEL, seed=42)).fit(
-        data.filter("split = 'train'"))
-    return model.transform(features).select(housing_plan.KEY, "prediction")
+    known = data.filter("split = 'train'").select(housing_plan.KEY, housing_plan.LABEL)
+    return tree_predictions(features.join(known, housing_plan.KEY, "left"), HOUSE_FEATURES, housing_plan.LABEL, housing_plan.KEY,
+                            est.decision_tree_regressor(housing_plan.LABEL, seed=42))
 
 
 def house_price_model_comparison(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
