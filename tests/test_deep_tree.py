@@ -31,6 +31,6 @@ def test_splits_lower_the_squared_error_most():
 
 def test_classes_are_learned_in_parts(spark):
     rows = spark.range(1500).select("id", (F.col("id") * 7 % 1500).cast("double").alias("a"), (F.col("id") % 11).cast("double").alias("b"),
-                                    (F.xxhash64("id") % 2 == 0).cast("int").alias("y"))
+                                    ((F.col("id") * 7 % 1500 > 700) == (F.col("id") % 11 > 3)).cast("int").alias("y"))
     found = tree_predictions(rows, ["a", "b"], "y", "id", est.decision_tree_classifier("y"), 400).join(rows, "id")
     assert found.count() == 1500 and found.filter("(prediction > 0.5) <> (y = 1)").isEmpty()
