@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import random
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
@@ -126,6 +128,19 @@ def test_knn_skips_cells_that_hold_nothing_near(spark, monkeypatch):
     assert none.isEmpty()
 
 
+def test_knn_holds_few_pivot_distances_at_a_time(spark):
+    rng = np.random.default_rng(5)
+    pivots, vectors = rng.normal(size=(400, 3)), rng.normal(size=(10000, 3))
+    rows = pd.Series(list(vectors))
+    tracemalloc.start()
+    found = knn._nearest_pivot(pivots).func(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10000 * 400 * 8 / 4
+    apart = np.sqrt(((vectors[:, None, :] - pivots[None]) ** 2).sum(axis=2))
+    assert (found["cell"] == apart.argmin(axis=1)).all() and np.allclose(found["apart"], apart.min(axis=1))
+
+
 def test_metrics_on_hand_made_rows(spark):
     # made-up labels and predictions for the test
     df = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1), (1, 0), (0, 0)], "label int, prediction int")
